@@ -71,11 +71,22 @@ def numeric_text_field(obj: Column, key: str) -> Column:
 
 
 def has_key(obj: Column, key: str) -> Column:
+    """True when the key is present, whatever its value (JSON null included)."""
+    return F.coalesce(field_type(obj, key).isNotNull(), F.lit(False))
+
+
+def has_value(obj: Column, key: str) -> Column:
     """True when the key is present with a non-null value."""
     t = field_type(obj, key)
-    return t.isNotNull() & (t != "VOID")
+    return F.coalesce(t.isNotNull() & (t != "VOID"), F.lit(False))
 
 
 def raw_text_field(obj: Column, key: str) -> Column:
     """The field as text whatever its JSON type (numbers in JSON notation)."""
     return F.try_variant_get(obj, _path(key), "string")
+
+
+def try_object_field(obj: Column, key: str) -> Column:
+    """``obj[key]`` as a VARIANT when it is a JSON object, else NULL."""
+    sub = F.try_variant_get(obj, _path(key), "variant")
+    return F.when(F.schema_of_variant(sub).startswith("OBJECT<"), sub)

@@ -140,3 +140,18 @@ def grid_search_cv(spark: SparkSession, folder: str, k: int = 5,
              r["std_auc"], r["rank"]) for r in results]
     return spark.createDataFrame(rows, "candidate int, params map<string,string>, "
                                        "mean_auc double, std_auc double, rank int")
+
+
+def train_newton_boosting(spark: SparkSession, folder: str, n_trees: int = 100,
+                          rate: float = 0.1, max_depth: int = 3, subsample: float = 1.0,
+                          pos_weight: float = 1.0) -> DataFrame:
+    """Hold-out scores of second-order boosted trees (L2 leaf penalty 1, margin from 0)."""
+    from riskloom.operators.boosting import fit_newton_boosting
+
+    prepared = _prepared(spark, folder).cache()
+    model = fit_newton_boosting(prepared.where(F.col("split") == "train"), FEATURES, "label", "id",
+                                n_trees, rate, max_depth, subsample, pos_weight, seed=SEED)
+    test = prepared.where(F.col("split") == "test")
+    scored = model.transform(test)
+    return scored.select("id", "label", "probability",
+                         (F.col("probability") >= 0.5).cast("int").alias("prediction"))

@@ -106,3 +106,57 @@ def ceil_share(n: int, fraction: float) -> int:
     return -(-n * num // den) if n else 0
 
 
+
+
+def smote(df: DataFrame, key: str, label: str, features: list[str], k: int = 5, seed: int = 42,
+          exact: bool = True, **knn_options) -> DataFrame:
+    """Grow the minority class to the majority count with synthetic rows (Chawla et al., 2002).
+
+    Each synthetic row is x + u·(y − x) for a minority row x, u in [0, 1) and
+    y one of x's k nearest minority rows.  Bases are spread evenly: every
+    distinct minority row gets ⌊S/m⌋ synthetic rows and the first S mod m in
+    seeded hash order one more.  Neighbour choice and u are seeded hashes of
+    (seed, key, draw number), so reruns give the same rows.  Input rows are
+    kept unchanged with ``synthetic`` false; synthetic rows have a NULL key.
+    """
+    from riskloom.operators.neighbors import knn
+
+    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+    out = df.withColumn("synthetic", F.lit(False))
+    if len(counts) < 2:
+        return out
+    ones = counts.get(1)
+    minority = min(counts, key=lambda c: (counts[c], 0 if c == 1 else 1))
+    majority = max(counts.values())
+    need = majority - counts[minority]
+    if ones is not None and counts[minority] == ones:
+        minority = 1
+    if need <= 0:
+        return out
+    mins = df.where(F.col(label) == minority).dropDuplicates([key]) \
+        .select(key, F.array(*[F.col(f).cast("double") for f in features]).alias("vec")).cache()
+    m = mins.count()
+    per, extra = divmod(need, m)
+    ranked = _hash_rank(mins, key, seed)
+    bases = ranked.withColumn("copies", F.lit(per) + F.when(F.col("_rank") <= extra, 1)
+                              .otherwise(0)).where(F.col("copies") > 0)
+    nn = knn(mins, key, "vec", k, exact=exact, seed=seed, **knn_options)
+    nbrs = nn.join(mins.select(F.col(key).alias("n"), F.col("vec").alias("nvec")), "n") \
+        .groupBy("q").agg(F.array_sort(F.collect_list(F.struct("rank", "nvec"))).alias("nbrs"))
+    draws = bases.join(nbrs, bases[key] == nbrs["q"], "left") \
+        .select(key, "vec", F.coalesce("nbrs", F.array().cast(nbrs.schema["nbrs"].dataType))
+                .alias("nbrs"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("j"))
+    pick_h = seeded_hash(seed + 1, F.col(key), F.col("j"))
+    u_h = seeded_hash(seed + 2, F.col(key), F.col("j"))
+    u = u_h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+    n_nb = F.size("nbrs")
+    y = F.when(n_nb > 0, F.element_at("nbrs", (F.pmod(pick_h, n_nb) + 1).cast("int"))["nvec"]) \
+        .otherwise(F.col("vec"))
+    synth = draws.withColumn("_y", y).withColumn("_u", u).withColumn(
+        "_s", F.zip_with("vec", "_y", lambda a, b: a + F.col("_u") * (b - a)))
+    synth_rows = synth.select(
+        F.lit(None).cast(df.schema[key].dataType).alias(key),
+        F.lit(minority).cast(df.schema[label].dataType).alias(label),
+        *[F.col("_s")[i].alias(f) for i, f in enumerate(features)],
+        F.lit(True).alias("synthetic"))
+    return out.unionByName(synth_rows, allowMissingColumns=True)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.partitioning import materialize
 from riskloom.operators import models, sampling
 from riskloom.operators.models import FeatureScaler
 from riskloom.schemas import FEATURES
@@ -43,7 +44,8 @@ def prepare_training_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare_training_data(spark, folder)
+    """The prepared table as a training input: lineage cut, cached, right-sized."""
+    return materialize(spark, prepare_training_data(spark, folder))
 
 
 def split_random(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +73,7 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_splits(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared train and test parts stacked again."""
-    prepared = _prepared(spark, folder).select("id", "label", "split").cache()
+    prepared = _prepared(spark, folder).select("id", "label", "split")
     return sampling.union_splits(prepared.where(F.col("split") == "train"),
                                  prepared.where(F.col("split") == "test"))
 
@@ -81,7 +83,7 @@ def union_splits(spark: SparkSession, folder: str) -> DataFrame:
 def train_logistic(spark: SparkSession, folder: str, C: float = 1.0,
                    penalty: str = "l2") -> DataFrame:
     """Coefficients of a penalised logistic regression on the training rows."""
-    train = _prepared(spark, folder).where(F.col("split") == "train").cache()
+    train = _prepared(spark, folder).where(F.col("split") == "train")
     n = train.count()
     model = models.fit_pipeline(train, models.logistic(C, penalty, n))
     train.unpersist()
@@ -89,7 +91,7 @@ def train_logistic(spark: SparkSession, folder: str, C: float = 1.0,
 
 
 def _fit_and_score(spark: SparkSession, folder: str, estimator) -> DataFrame:
-    prepared = _prepared(spark, folder).cache()
+    prepared = _prepared(spark, folder)
     model = models.fit_pipeline(prepared.where(F.col("split") == "train"), estimator)
     test = prepared.where(F.col("split") == "test")
     scored = models.class1_probability(model, test)
@@ -148,10 +150,155 @@ def train_newton_boosting(spark: SparkSession, folder: str, n_trees: int = 100,
     """Hold-out scores of second-order boosted trees (L2 leaf penalty 1, margin from 0)."""
     from riskloom.operators.boosting import fit_newton_boosting
 
-    prepared = _prepared(spark, folder).cache()
+    prepared = _prepared(spark, folder)
     model = fit_newton_boosting(prepared.where(F.col("split") == "train"), FEATURES, "label", "id",
                                 n_trees, rate, max_depth, subsample, pos_weight, seed=SEED)
     test = prepared.where(F.col("split") == "test")
     scored = model.transform(test)
     return scored.select("id", "label", "probability",
                          (F.col("probability") >= 0.5).cast("int").alias("prediction"))
+
+
+def _smote(spark: SparkSession, folder: str, exact: bool) -> DataFrame:
+    train = _prepared(spark, folder).where(F.col("split") == "train").drop("split")
+    out = sampling.smote(train, "id", "label", FEATURES, k=5, seed=SEED, exact=exact)
+    return out.select("id", "label", "synthetic", *FEATURES)
+
+
+def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows plus synthetic minority rows between exact nearest neighbours."""
+    return _smote(spark, folder, exact=True)
+
+
+def smote_approximate(spark: SparkSession, folder: str) -> DataFrame:
+    """The same oversampling with neighbours from a multi-probe pivot search."""
+    return _smote(spark, folder, exact=False)
+
+
+def select_features(df: DataFrame, features: list[str], method: str = "rfe",
+                    n_features: int = 10, seed: int = SEED) -> list[tuple[str, float, bool]]:
+    """(feature, importance of the first fit, kept) by forest importance.
+
+    'importance' keeps features at or above the median importance; 'rfe'
+    refits without the weakest feature until ``n_features`` remain.  Each fit
+    is a distributed forest fit on the cached input.
+    """
+    data = df.cache()
+    est = models.random_forest(100, 10, 5, "sqrt", seed)
+    first = dict(models.feature_importances(models.fit_pipeline(data, est, features), features))
+    if method == "importance":
+        vals = sorted(first.values())
+        mid = len(vals) // 2
+        median = vals[mid] if len(vals) % 2 else (vals[mid - 1] + vals[mid]) / 2
+        kept = {f for f, v in first.items() if v >= median}
+    else:
+        kept = list(features)
+        current = first
+        while len(kept) > n_features:
+            weakest = min(kept, key=lambda f: (current.get(f, 0.0), f))
+            kept.remove(weakest)
+            if len(kept) > n_features:
+                model = models.fit_pipeline(data, est, kept)
+                current = dict(models.feature_importances(model, kept))
+        kept = set(kept)
+    data.unpersist()
+    return [(f, float(first.get(f, 0.0)), f in kept) for f in features]
+
+
+def feature_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Forest-importance feature choice under both methods (median and recursive)."""
+    data = _prepared(spark, folder)
+    rows = []
+    for method in ("importance", "rfe"):
+        rows += [(method, f, v, k) for f, v, k in select_features(data, FEATURES, method)]
+    return spark.createDataFrame(rows, "method string, feature string, importance double, "
+                                       "kept boolean")
+
+
+def model_round_trip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Scores of a fitted bundle before saving and after loading it back."""
+    import uuid
+
+    from riskloom.operators.models import ModelBundle, load_serving_model
+    from riskloom.session import scratch_path
+
+    raw = models.feature_frame(read_table(spark, folder, "patients"))
+    scaler = FeatureScaler.fit(raw, FEATURES)
+    data = scaler.transform(raw).cache()
+    n = data.count()
+    model = models.fit_pipeline(data, models.logistic(1.0, "l2", n, max_iter=200, tol=1e-8))
+    bundle = ModelBundle(model, scaler, 0.5, "pipeline", "logistic_regression")
+    target = path or scratch_path(spark, f"bundle-{uuid.uuid4().hex}")
+    bundle.save(spark, f"{target}/model")
+    loaded = load_serving_model(spark, target)
+    before = bundle.score(raw, "score_before").select("id", "score_before")
+    after = loaded.score(raw, "score_after").select(F.col("id").alias("_id"), "score_after")
+    # Pair rows by position within id: copies of a record score identically.
+    keyed_b = before.withColumn("_n", F.row_number().over(
+        Window.partitionBy("id").orderBy("score_before")))
+    keyed_a = after.withColumn("_n", F.row_number().over(
+        Window.partitionBy("_id").orderBy("score_after")))
+    joined = keyed_b.join(keyed_a, (keyed_b["id"] == keyed_a["_id"])
+                          & (keyed_b["_n"] == keyed_a["_n"]))
+    data.unpersist()
+    return joined.select("id", "score_before", "score_after",
+                         F.lit(float(loaded.threshold)).alias("threshold_after"))
+
+
+def shap_tree(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Tree Shapley attributions of the boosted model's margin for the hold-out rows."""
+    import uuid
+
+    from riskloom.operators import explain
+    from riskloom.session import scratch_path
+
+    prepared = _prepared(spark, folder)
+    model = models.fit_pipeline(prepared.where(F.col("split") == "train"),
+                                models.gradient_boosting(100, 0.1, 5, 1.0, SEED))
+    target = path or scratch_path(spark, f"gbt-{uuid.uuid4().hex}")
+    model.stages[-1].write().overwrite().save(target)
+    trees, weights = explain.tree_nodes_from_saved(spark, target)
+    test = prepared.where(F.col("split") == "test")
+    return explain.shap_tree(test, "id", FEATURES, trees, weights)
+
+
+def train_multiclass_kfold(spark: SparkSession, folder: str, k: int = 5, seed: int = 2019,
+                           hidden: int = 32) -> DataFrame:
+    """Out-of-fold class probabilities of one softmax network per fold over labelled vectors.
+
+    Vectors of the most common length with a label are kept; folds keep the
+    class shares; each fold's rows are scored by the network fitted on the
+    other folds.
+    """
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    emb = read_table(spark, folder, "embeddings")
+    usable = emb.where(F.col("label").isNotNull() & F.col("embedding").isNotNull()
+                       & (F.size("embedding") > 0))
+    width_row = usable.groupBy(F.size("embedding").alias("w")).count() \
+        .orderBy(F.col("count").desc(), F.col("w").desc()).limit(1).collect()
+    if not width_row:
+        return spark.createDataFrame([], "vec_id bigint, label int, fold int, "
+                                         "probs array<double>, predicted int")
+    width = width_row[0]["w"]
+    n_classes = usable.agg(F.max("label")).collect()[0][0] + 1
+    data = usable.where(F.size("embedding") == width).select(
+        "vec_id", "label", array_to_vector(F.transform(
+            "embedding", lambda v: F.coalesce(F.nanvl(v.cast("double"), F.lit(0.0)), F.lit(0.0))))
+        .alias("features"))
+    folded = sampling.stratified_kfold(data, "vec_id", "label", k, seed).cache()
+    parts = []
+    for f in range(k):
+        mlp = MultilayerPerceptronClassifier(layers=[width, hidden, n_classes], seed=seed,
+                                             maxIter=200, featuresCol="features",
+                                             labelCol="label")
+        model = mlp.fit(folded.where(F.col("fold") != f).withColumn(
+            "label", F.col("label").cast("double")))
+        scored = model.transform(folded.where(F.col("fold") == f))
+        parts.append(scored.select("vec_id", "label", "fold",
+                                   vector_to_array("probability").alias("probs")))
+    out = sampling.union_splits(*parts)
+    m = F.array_max("probs")
+    return out.select("vec_id", F.col("label").cast("int"), F.col("fold").cast("int"), "probs",
+                      (F.array_position("probs", m) - 1).cast("int").alias("predicted"))

@@ -302,3 +302,10 @@ def train_multiclass_kfold(spark: SparkSession, folder: str, k: int = 5, seed: i
     m = F.array_max("probs")
     return out.select("vec_id", F.col("label").cast("int"), F.col("fold").cast("int"), "probs",
                       (F.array_position("probs", m) - 1).cast("int").alias("predicted"))
+
+
+def drop_nan_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled vectors without NULL or NaN elements, ready for training."""
+    from riskloom.operators.prepare import drop_nan_vectors as keep_clean
+
+    return keep_clean(read_table(spark, folder, "embeddings"), "embedding")

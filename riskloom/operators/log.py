@@ -70,14 +70,26 @@ def with_payloads(log: DataFrame, result: str = "prediction_result",
                             "_D": J.parse_object_or_empty(F.col(request))})
 
 
-def assessment_listing(log: DataFrame, users: DataFrame) -> DataFrame:
-    """Every assessment of a known account with its username and decoded fields, newest first."""
-    named = log.join(users.select(F.col("id").alias("_uid"), "username"),
-                     log["user_id"] == F.col("_uid"), "inner").drop("_uid")
-    p = with_payloads(named)
+def _one_per_key(df: DataFrame, key: str | None) -> DataFrame:
+    return df.dropDuplicates([key]) if key else df
+
+
+def _named(decoded: DataFrame, users: DataFrame) -> DataFrame:
+    named = decoded.join(users.select(F.col("id").alias("_uid"), "username"),
+                         decoded["user_id"] == F.col("_uid"), "inner")
+    return named.drop("_uid")
+
+
+def assessment_listing(log: DataFrame, users: DataFrame, distinct_key: str | None = "id") -> DataFrame:
+    """Every assessment of a known account with its username and decoded fields, newest first.
+
+    Payloads are decoded before repeated records are dropped, so the
+    de-duplication shuffle moves a few typed fields instead of the JSON text.
+    """
+    p = with_payloads(log)
     r, d = F.col("_R"), F.col("_D")
     decoded = p.select(
-        "id", "user_id", "username", "created_at",
+        "id", "user_id", "created_at",
         J.whole_number_field(r, "prediction").alias("prediction"),
         J.number_field(r, "probability").alias("probability"),
         J.string_field(r, "risk_level").alias("risk_level"),
@@ -85,18 +97,20 @@ def assessment_listing(log: DataFrame, users: DataFrame) -> DataFrame:
         J.whole_number_field(d, "ap_hi").alias("ap_hi"),
         J.whole_number_field(d, "ap_lo").alias("ap_lo"),
         J.whole_number_field(d, "cholesterol").alias("cholesterol"))
-    return newest_first(decoded, "created_at", "id", name="position")
+    named = _named(_one_per_key(decoded, distinct_key), users)
+    named = named.select("id", "user_id", "username", *[c for c in decoded.columns
+                                                        if c not in ("id", "user_id")])
+    return newest_first(named, "created_at", "id", name="position")
 
 
-def user_history(log: DataFrame, users: DataFrame) -> DataFrame:
+def user_history(log: DataFrame, users: DataFrame, distinct_key: str | None = "id") -> DataFrame:
     """Each account's assessments, newest first, with tier and probability."""
-    named = log.join(users.select(F.col("id").alias("_uid"), "username"),
-                     log["user_id"] == F.col("_uid"), "inner").drop("_uid")
-    p = with_payloads(named)
+    p = with_payloads(log)
     r = F.col("_R")
-    rows = p.select("user_id", "username", "id", "created_at",
-                    J.string_field(r, "risk_level").alias("risk_level"),
-                    J.number_field(r, "probability").alias("probability"))
+    decoded = p.select("user_id", "id", "created_at",
+                       J.string_field(r, "risk_level").alias("risk_level"),
+                       J.number_field(r, "probability").alias("probability"))
+    rows = _named(_one_per_key(decoded, distinct_key), users)
     ranked = newest_first(rows, "created_at", "id", partition_by=["user_id"], name="rank")
     return ranked.select("user_id", "username", F.col("rank").cast("long"), "id", "created_at",
                          "risk_level", "probability")
@@ -118,7 +132,7 @@ PREVALENCE = [
 ]
 
 
-def statistics_report(log: DataFrame) -> DataFrame:
+def statistics_report(log: DataFrame, distinct_key: str | None = "id") -> DataFrame:
     """Population statistics of the (de-duplicated) log as (section, name, value, last_at).
 
     Totals, tier counts, blood-pressure categories, age bands, risk-factor
@@ -132,6 +146,7 @@ def statistics_report(log: DataFrame) -> DataFrame:
               for k, v in rules.OPTIMISTIC_DEFAULTS.items()}
     age = fields["age_years"]
     row = p.select(
+        F.col("id") if distinct_key is None else F.col(distinct_key),
         F.coalesce(J.string_field(r, "bp_category"), F.lit("Unknown")).alias("bp"),
         (J.number_field(r, "prediction") == 1).alias("pos"),
         J.string_field(r, "risk_level").alias("tier"),
@@ -149,6 +164,7 @@ def statistics_report(log: DataFrame) -> DataFrame:
             hit = F.lit(True)
         band_conds.append((name, hit & ~earlier))
         earlier = earlier | hit
+    row = _one_per_key(row, distinct_key)
     aggs = [F.count(F.lit(1)).alias("total"), F.count_if(F.col("pos")).alias("positive"),
             F.sum("prob").alias("prob_sum"), F.max("created_at").alias("last_at")]
     for t in rules.TIERS:
@@ -192,7 +208,7 @@ def statistics_report(log: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- audit
 
-def result_audit(log: DataFrame) -> DataFrame:
+def result_audit(log: DataFrame, distinct_key: str | None = "id") -> DataFrame:
     """Recompute the newer tier and factor count from each stored request and compare.
 
     Only newer-form results (a ``model_type`` key) are audited.  Request fields
@@ -213,4 +229,4 @@ def result_audit(log: DataFrame) -> DataFrame:
                    F.col("risk_factors_count").alias("computed_count"))
     agrees = F.coalesce((F.col("stored_level") == F.col("computed_level"))
                         & (F.col("stored_count") == F.col("computed_count")), F.lit(False))
-    return out.withColumn("agrees", agrees)
+    return _one_per_key(out.withColumn("agrees", agrees), distinct_key)

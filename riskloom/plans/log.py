@@ -115,3 +115,9 @@ def best_model_per_run(metrics: DataFrame, order: list[str] | None = None) -> Da
 def best_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     """The serving choice per training run from the published metrics."""
     return best_model_per_run(read_table(spark, folder, "model_metrics"))
+
+
+def unknown_role_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Role changes that name no account (or no account at all)."""
+    return accounts.unknown_role_changes(read_table(spark, folder, "users"),
+                                         read_table(spark, folder, "role_changes"))

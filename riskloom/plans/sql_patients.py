@@ -46,3 +46,151 @@ SELECT id, v AS bp_category_encoded, code AS enc_null, coalesce(code, -1) AS enc
 FROM c
 """
 
+
+# Numeric columns as doubles (NaN as NULL), one row per patient id.
+_NUMERIC = ["age", "gender", "height", "weight", "ap_hi", "ap_lo", "cholesterol", "gluc",
+            "smoke", "alco", "active", "cardio", "age_years", "bmi"]
+
+
+def _long(columns: list[str]) -> str:
+    select = ", ".join(
+        f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS {c}"
+        for c in columns)
+    names = ", ".join(f"('{c}', {i})" for i, c in enumerate(columns))
+    return f"""
+WITH p AS (SELECT DISTINCT ON (id) * FROM patients),
+w AS (SELECT id, {select} FROM p),
+l AS (UNPIVOT w ON {", ".join(columns)} INTO NAME col VALUE value),
+cols AS (SELECT * FROM (VALUES {names}) c(col, pos))
+"""
+
+
+DESCRIBE_COLUMNS_SQL = _long(_NUMERIC) + """
+SELECT c.col AS "column", count(l.value) AS count, avg(l.value) AS mean,
+  stddev_samp(l.value) AS std, min(l.value) AS min, quantile_cont(l.value, 0.25) AS q25,
+  quantile_cont(l.value, 0.5) AS q50, quantile_cont(l.value, 0.75) AS q75, max(l.value) AS max
+FROM cols c LEFT JOIN l ON l.col = c.col GROUP BY c.col
+"""
+
+HISTOGRAM_SQL = _long(_NUMERIC) + """,
+s AS (SELECT col, min(value) AS lo, max(value) AS hi, count(*) AS k FROM l GROUP BY col),
+g AS (SELECT *, CASE WHEN hi > lo THEN 30 ELSE 1 END AS nb FROM s),
+grid AS (SELECT g.*, b.bin FROM g, range(g.nb) b(bin)),
+c AS (SELECT l.col, CASE WHEN g.hi > g.lo
+        THEN least(floor((l.value - g.lo) * g.nb / (g.hi - g.lo)), g.nb - 1) ELSE 0 END AS bin,
+      count(*) AS n FROM l JOIN g ON g.col = l.col GROUP BY 1, 2)
+SELECT grid.col AS "column", CAST(grid.bin AS INT) AS bin,
+  lo + grid.bin * ((hi - lo) / nb) AS lower,
+  CASE WHEN grid.bin = nb - 1 THEN hi ELSE lo + (grid.bin + 1) * ((hi - lo) / nb) END AS upper,
+  coalesce(c.n, 0) AS count,
+  CASE WHEN hi > lo THEN coalesce(c.n, 0) / (k * ((hi - lo) / nb)) END AS density
+FROM grid LEFT JOIN c ON c.col = grid.col AND c.bin = grid.bin
+"""
+
+CORRELATION_MATRIX_SQL = _long(_NUMERIC) + """,
+pairs AS (SELECT a.col AS col_a, b.col AS col_b, a.value AS va, b.value AS vb
+          FROM l a JOIN l b ON a.id = b.id),
+r AS (SELECT col_a, col_b, count(*) AS n_pairs, covar_samp(va, vb) AS cv,
+        stddev_samp(va) AS sa, stddev_samp(vb) AS sb FROM pairs GROUP BY col_a, col_b)
+SELECT ca.col AS col_a, cb.col AS col_b, coalesce(r.n_pairs, 0) AS n_pairs,
+  CASE WHEN r.n_pairs >= 2 AND r.sa > 0 AND r.sb > 0 THEN
+    CASE WHEN ca.col = cb.col THEN 1.0 ELSE greatest(-1.0, least(1.0, r.cv / (r.sa * r.sb))) END
+  END AS corr
+FROM cols ca CROSS JOIN cols cb LEFT JOIN r ON r.col_a = ca.col AND r.col_b = cb.col
+"""
+
+IMPUTE_MODE_SQL = _long([c for c in _NUMERIC if c != "cardio"]) + """,
+m AS (SELECT col, value FROM (
+        SELECT col, value, row_number() OVER (PARTITION BY col ORDER BY count(*) DESC, value)
+          AS k FROM l GROUP BY col, value) WHERE k = 1),
+mv AS (
+  SELECT
+    max(value) FILTER (WHERE col = 'age') AS age,
+    max(value) FILTER (WHERE col = 'gender') AS gender,
+    max(value) FILTER (WHERE col = 'height') AS height,
+    max(value) FILTER (WHERE col = 'weight') AS weight,
+    max(value) FILTER (WHERE col = 'ap_hi') AS ap_hi,
+    max(value) FILTER (WHERE col = 'ap_lo') AS ap_lo,
+    max(value) FILTER (WHERE col = 'cholesterol') AS cholesterol,
+    max(value) FILTER (WHERE col = 'gluc') AS gluc,
+    max(value) FILTER (WHERE col = 'smoke') AS smoke,
+    max(value) FILTER (WHERE col = 'alco') AS alco,
+    max(value) FILTER (WHERE col = 'active') AS active,
+    max(value) FILTER (WHERE col = 'age_years') AS age_years,
+    max(value) FILTER (WHERE col = 'bmi') AS bmi
+  FROM m)
+SELECT p.id,
+  coalesce(p.age, CAST(mv.age AS INT)) AS age,
+  coalesce(p.gender, CAST(mv.gender AS INT)) AS gender,
+  coalesce(p.height, CAST(mv.height AS INT)) AS height,
+  coalesce(CASE WHEN isnan(p.weight) THEN NULL ELSE p.weight END, mv.weight) AS weight,
+  coalesce(p.ap_hi, CAST(mv.ap_hi AS INT)) AS ap_hi,
+  coalesce(p.ap_lo, CAST(mv.ap_lo AS INT)) AS ap_lo,
+  coalesce(p.cholesterol, CAST(mv.cholesterol AS INT)) AS cholesterol,
+  coalesce(p.gluc, CAST(mv.gluc AS INT)) AS gluc,
+  coalesce(p.smoke, CAST(mv.smoke AS INT)) AS smoke,
+  coalesce(p.alco, CAST(mv.alco AS INT)) AS alco,
+  coalesce(p.active, CAST(mv.active AS INT)) AS active,
+  coalesce(p.age_years, CAST(mv.age_years AS INT)) AS age_years,
+  coalesce(CASE WHEN isnan(p.bmi) THEN NULL ELSE p.bmi END, mv.bmi) AS bmi
+FROM p, mv
+"""
+
+CLASS_WEIGHTS_SQL = """
+WITH c AS (SELECT cardio, count(*) AS n_class FROM patients GROUP BY cardio),
+t AS (SELECT sum(n_class) AS n, count(*) AS m,
+        sum(n_class) FILTER (WHERE cardio = 0) AS n0, sum(n_class) FILTER (WHERE cardio = 1) AS n1
+      FROM c)
+SELECT cardio, n_class, n / (m * n_class) AS weight, coalesce(n0, 0) / n1 AS pos_weight
+FROM c, t
+"""
+
+_ALL = ["id", "age", "gender", "height", "weight", "ap_hi", "ap_lo", "cholesterol", "gluc",
+        "smoke", "alco", "active", "cardio", "age_years", "bmi", "bp_category",
+        "bp_category_encoded"]
+_TYPES = {"id": "bigint", "weight": "double", "bmi": "double", "bp_category": "string",
+          "bp_category_encoded": "string"}
+
+
+def _present(c: str) -> str:
+    if _TYPES.get(c) == "double":
+        return f"({c} IS NOT NULL AND NOT isnan({c}))"
+    return f"({c} IS NOT NULL)"
+
+
+def _words(c: str) -> str:
+    return (f"avg(CASE WHEN {c} IS NOT NULL THEN "
+            f"len(list_filter(regexp_split_to_array({c}, '\\s+'), lambda w: w <> '')) END)")
+
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", '{_TYPES.get(c, 'int')}' AS data_type, "
+    f"count(*) FILTER (WHERE {_present(c)}) AS non_null, "
+    f"count(*) FILTER (WHERE NOT {_present(c)}) AS nulls, "
+    f"coalesce(count(*) FILTER (WHERE NOT {_present(c)}) / nullif(count(*), 0), 0.0) AS null_share, "
+    + (f"{_words(c)} AS mean_words " if _TYPES.get(c) == "string"
+       else "CAST(NULL AS DOUBLE) AS mean_words ")
+    + "FROM patients" for c in _ALL)
+
+_RANGES = {"age_years": (18, 85), "height": (140, 220), "weight": (40, 200), "ap_hi": (80, 220),
+           "ap_lo": (40, 140)}
+_DOMAINS = {"gender": "1, 2", "cholesterol": "1, 2, 3", "gluc": "1, 2, 3", "smoke": "0, 1",
+            "alco": "0, 1", "active": "0, 1", "cardio": "0, 1"}
+_CATEGORIES = ("'Normal', 'Elevated', 'Hypertension Stage 1', 'Hypertension Stage 2', "
+               "'Hypertensive Crisis'")
+
+_CHECKS = ([("missing", c, f"NOT {_present(c)}") for c in _ALL]
+           + [("out_of_range", c, f"{_present(c)} AND ({c} < {lo} OR {c} > {hi})")
+              for c, (lo, hi) in _RANGES.items()]
+           + [("not_allowed", c, f"{c} IS NOT NULL AND {c} NOT IN ({v})")
+              for c, v in _DOMAINS.items()]
+           + [("not_allowed", "bp_category",
+               f"bp_category IS NOT NULL AND bp_category NOT IN ({_CATEGORIES})"),
+              ("lo_above_hi", "ap_lo", "ap_lo > ap_hi")])
+
+PATIENT_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{chk}' AS \"check\", '{c}' AS \"column\", count(*) FILTER (WHERE {cond}) AS rows, "
+     f"coalesce(count(*) FILTER (WHERE {cond}) / nullif(count(*), 0), 0.0) AS share FROM patients"
+     for chk, c, cond in _CHECKS]
+    + ["SELECT 'repeated', 'id', count(id) - count(DISTINCT id), "
+       "coalesce((count(id) - count(DISTINCT id)) / nullif(count(*), 0), 0.0) FROM patients"])

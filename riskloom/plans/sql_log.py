@@ -7,8 +7,8 @@ payload that is not a JSON object counts as {}.
 
 
 def _obj(col: str) -> str:
-    return (f"CASE WHEN json_valid({col}) AND json_type({col}) = 'OBJECT' "
-            f"THEN {col} ELSE '{{}}' END")
+    return (f"CASE WHEN NOT coalesce(json_valid({col}), false) THEN '{{}}' "
+            f"WHEN json_type({col}) = 'OBJECT' THEN {col} ELSE '{{}}' END")
 
 
 def _num(obj: str, key: str) -> str:

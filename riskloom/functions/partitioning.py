@@ -27,8 +27,27 @@ def size_partitions(df: DataFrame, rows_per_partition: int = TRAINING_ROWS_PER_P
     return df
 
 
+# JVM learners (MLlib) gain from spreading even modest inputs over the cores.
+JVM_MIN_ROWS_PER_PARTITION = 4_000
+JVM_MAX_ROWS_PER_PARTITION = 1_000_000
+
+
+def spread_for_jvm(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Partitions for MLlib fits: at least one per core (while each keeps a few thousand
+    rows), and never more than a million rows per partition."""
+    n = df.count()
+    cores = spark.sparkContext.defaultParallelism
+    want = max(-(-n // JVM_MAX_ROWS_PER_PARTITION),
+               min(-(-n // JVM_MIN_ROWS_PER_PARTITION), 2 * cores), 1)
+    have = df.rdd.getNumPartitions()
+    if want == have:
+        return df
+    return df.coalesce(want) if want < have else df.repartition(want)
+
+
 def materialize(spark: SparkSession, df: DataFrame,
-                rows_per_partition: int = TRAINING_ROWS_PER_PARTITION) -> DataFrame:
+                rows_per_partition: int = TRAINING_ROWS_PER_PARTITION,
+                for_jvm: bool = False) -> DataFrame:
     """Cut the lineage of a training input and keep it cached in right-sized partitions.
 
     ``checkpoint()`` writes to the session's shared checkpoint folder, so a lost
@@ -36,4 +55,5 @@ def materialize(spark: SparkSession, df: DataFrame,
     """
     checkpoint_dir(spark)
     cut = df.checkpoint(eager=True)
-    return size_partitions(cut, rows_per_partition).cache()
+    sized = spread_for_jvm(spark, cut) if for_jvm else size_partitions(cut, rows_per_partition)
+    return sized.cache()

@@ -43,9 +43,13 @@ def prepare_training_data(spark: SparkSession, folder: str) -> DataFrame:
     return prepared
 
 
-def _prepared(spark: SparkSession, folder: str) -> DataFrame:
-    """The prepared table as a training input: lineage cut, cached, right-sized."""
-    return materialize(spark, prepare_training_data(spark, folder))
+def _prepared(spark: SparkSession, folder: str, for_jvm: bool = True) -> DataFrame:
+    """The prepared table as a training input: lineage cut, cached, right-sized.
+
+    MLlib fits get partitions spread over the cores; the Python histogram
+    passes of second-order boosting get fewer, larger ones.
+    """
+    return materialize(spark, prepare_training_data(spark, folder), for_jvm=for_jvm)
 
 
 def split_random(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +154,7 @@ def train_newton_boosting(spark: SparkSession, folder: str, n_trees: int = 100,
     """Hold-out scores of second-order boosted trees (L2 leaf penalty 1, margin from 0)."""
     from riskloom.operators.boosting import fit_newton_boosting
 
-    prepared = _prepared(spark, folder)
+    prepared = _prepared(spark, folder, for_jvm=False)
     model = fit_newton_boosting(prepared.where(F.col("split") == "train"), FEATURES, "label", "id",
                                 n_trees, rate, max_depth, subsample, pos_weight, seed=SEED)
     test = prepared.where(F.col("split") == "test")

@@ -42,7 +42,7 @@ def tiers(spark, records):
     return [(r["risk_factors_count"], r["risk_level"]) for r in out]
 
 
-def test_reference_requests(spark):
+def test_example_requests(spark):
     assert tiers(spark, [LOW, MODERATE, HIGH]) == [(0, "Low"), (5, "High"), (7, "High")]
 
 
@@ -55,7 +55,7 @@ def test_only_gender_is_high_with_seven_factors(spark):
     assert tiers(spark, [{}]) == [(7, "High")]
 
 
-def test_older_rules_on_reference_requests(spark):
+def test_older_rules_on_example_requests(spark):
     df = frame(spark, [LOW, MODERATE]).withColumn("p", F.lit(0.9))
     out = rules.probability_bands(rules.profile_overrides(df, "p")).orderBy("id").collect()
     assert [(r["profile"], r["probability"], r["risk_level"]) for r in out] == [

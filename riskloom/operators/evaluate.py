@@ -201,7 +201,7 @@ def cross_entropy(logits: Column, label: Column) -> Column:
     """−ln softmax(logits)[label], computed as log-sum-exp minus the label's logit."""
     m = F.array_max(logits)
     lse = m + F.log(F.aggregate(logits, F.lit(0.0), lambda acc, v: acc + F.exp(v - m)))
-    return lse - F.element_at(logits, label + 1)
+    return lse - F.try_element_at(logits, label + 1)
 
 
 def log_loss(df: DataFrame, label: str, logits: str, by: list[str] | None = None) -> DataFrame:

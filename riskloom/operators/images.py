@@ -44,8 +44,8 @@ def png_info(content: pd.Series) -> pd.DataFrame:
 def _path_parts(path: str, root_marker: str) -> dict:
     rel = F.substring_index(F.col(path), root_marker, -1)
     parts = F.split(rel, "/")
-    return {"split": F.element_at(parts, 1), "class": F.element_at(parts, 2),
-            "file": F.element_at(parts, -1), "_depth": F.size(parts)}
+    return {"split": F.try_element_at(parts, F.lit(1)), "class": F.try_element_at(parts, F.lit(2)),
+            "file": F.try_element_at(parts, F.lit(-1)), "_depth": F.size(parts)}
 
 
 def catalog_images(files: DataFrame, root_marker: str = "/data/scans/",

@@ -172,10 +172,13 @@ def statistics_report(log: DataFrame, distinct_key: str | None = "id") -> DataFr
                  F.sum(F.when(F.col("tier") == t, F.col("prob"))).alias(f"tsum_{t}")]
     aggs += [F.count_if(c).alias(f"age_{i}") for i, (_, c) in enumerate(band_conds)]
     aggs += [F.count_if(F.col(name)).alias(f"rf_{name}") for name, _ in PREVALENCE]
-    per_bp = row.groupBy("bp").agg(*aggs)
-    sums = [F.sum(c).alias(c) for c in per_bp.columns if c not in ("bp", "last_at")]
-    totals = per_bp.agg(*sums, F.max("last_at").alias("last_at"))
-    total = F.coalesce(F.col("total"), F.lit(0)).cast("double")
+    # One scan: a rollup gives per-category rows plus the grand total; packing
+    # its few rows into one array keeps a single consumer (an empty log still
+    # yields one packed row, so totals/total = 0 survives).
+    rolled = row.rollup("bp").agg(*aggs, F.grouping("bp").alias("_g"))
+    packed = rolled.agg(F.collect_list(F.struct(*rolled.columns)).alias("rows"))
+    tot = F.try_element_at(F.filter("rows", lambda r: r["_g"] == 1), F.lit(1))
+    total = F.coalesce(tot["total"], F.lit(0)).cast("double")
 
     def entry(section: str, name: str, value, last=None):
         return F.struct(F.lit(section).alias("section"), F.lit(name).alias("name"),
@@ -183,27 +186,26 @@ def statistics_report(log: DataFrame, distinct_key: str | None = "id") -> DataFr
                         (last if last is not None else F.lit(None).cast("timestamp_ntz"))
                         .alias("last_at"))
 
-    pos = F.coalesce(F.col("positive"), F.lit(0)).cast("double")
-    entries = [entry("totals", "total", total, F.col("last_at")),
+    pos = F.coalesce(tot["positive"], F.lit(0)).cast("double")
+    entries = [entry("totals", "total", total, tot["last_at"]),
                entry("totals", "positive", pos),
                entry("totals", "negative", total - pos),
                entry("totals", "positive_percentage", F.try_divide(100.0 * pos, total))]
-    entries += [entry("risk_level", t, F.col(f"tier_{t}")) for t in rules.TIERS]
-    entries += [entry("age", name, F.col(f"age_{i}")) for i, (name, _) in enumerate(band_conds)]
-    entries += [entry("risk_factors", name, F.col(f"rf_{name}")) for name, _ in PREVALENCE]
-    entries.append(entry("average_probability", "overall", F.try_divide(F.col("prob_sum"), total)))
-    entries += [entry("average_probability", t, F.try_divide(F.col(f"tsum_{t}"),
-                                                             F.col(f"tier_{t}")))
+    entries += [entry("risk_level", t, tot[f"tier_{t}"]) for t in rules.TIERS]
+    entries += [entry("age", name, tot[f"age_{i}"]) for i, (name, _) in enumerate(band_conds)]
+    entries += [entry("risk_factors", name, tot[f"rf_{name}"]) for name, _ in PREVALENCE]
+    entries.append(entry("average_probability", "overall", F.try_divide(tot["prob_sum"], total)))
+    entries += [entry("average_probability", t, F.try_divide(tot[f"tsum_{t}"], tot[f"tier_{t}"]))
                 for t in rules.TIERS]
-    fixed = totals.select(total.alias("_total"), F.explode(F.array(*entries)).alias("e")) \
-        .select("_total", "e.*")
-    cats = per_bp.select(F.lit("bp_category").alias("section"), F.col("bp").alias("name"),
-                         F.col("total").cast("double").alias("value"),
-                         F.lit(None).cast("timestamp_ntz").alias("last_at"),
-                         F.lit(1.0).alias("_total"))
-    both = fixed.unionByName(cats)
+    cats = F.transform(F.filter("rows", lambda r: r["_g"] == 0), lambda r: F.struct(
+        F.lit("bp_category").alias("section"), r["bp"].alias("name"),
+        r["total"].cast("double").alias("value"),
+        F.lit(None).cast("timestamp_ntz").alias("last_at")))
+    out = packed.select(total.alias("_total"),
+                        F.explode(F.concat(F.array(*entries), cats)).alias("e"))
+    out = out.select("_total", "e.*")
     keep = (F.col("_total") > 0) | ((F.col("section") == "totals") & (F.col("name") == "total"))
-    return both.where(keep).drop("_total")
+    return out.where(keep).drop("_total")
 
 
 # ------------------------------------------------------------------- audit

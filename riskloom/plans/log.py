@@ -112,9 +112,21 @@ def best_model_per_run(metrics: DataFrame, order: list[str] | None = None) -> Da
                        F.col("b.trained_at").alias("trained_at"))
 
 
-def best_model_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """The serving choice per training run from the published metrics."""
-    return best_model_per_run(read_table(spark, folder, "model_metrics"))
+def best_model_selection(spark: SparkSession, folder: str, metrics_path: str | None = None) -> DataFrame:
+    """The serving choice per training run from the published metrics.
+
+    The metrics travel as the serving side receives them: written as JSON
+    (to ``metrics_path``, or a fresh folder under the checkpoint location)
+    and read back with the metrics schema before the choice is made.
+    """
+    import uuid
+
+    from riskloom.session import scratch_path
+    from riskloom.sources import files
+
+    path = metrics_path or scratch_path(spark, f"metrics-{uuid.uuid4().hex}")
+    files.write_metrics(read_table(spark, folder, "model_metrics"), path)
+    return best_model_per_run(files.read_metrics(spark, path))
 
 
 def unknown_role_changes(spark: SparkSession, folder: str) -> DataFrame:

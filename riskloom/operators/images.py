@@ -93,3 +93,73 @@ def resize_images(images: DataFrame, files: DataFrame, size: int = 128) -> DataF
 
     joined = images.select("path", "label").join(files.select("path", "content"), "path")
     return joined.select("path", "label", tensor("content").alias("pixels"))
+
+
+# ------------------------------------------------------------- inference
+
+def network_shape(side: int = 128, channels: tuple = (3, 64, 128, 256, 512, 512),
+                  dense: tuple = (768, 512), classes: int = 9) -> dict:
+    """Layer shapes of the scan classifier: blocks of unpadded 3×3 convolution, ReLU and
+    2×2 max-pooling, then dense layers (ReLU between) to the class scores."""
+    s = side
+    for _ in channels[1:]:
+        s = (s - 2) // 2
+    flat = channels[-1] * s * s
+    return {"channels": list(channels), "dense": [flat, *dense, classes], "side": side}
+
+
+def random_network(shape: dict, seed: int = 0) -> dict:
+    """A seeded network of the given shape (He-scaled weights), for tests and dry runs."""
+    rng = np.random.default_rng(seed)
+    ch = shape["channels"]
+    convs = [(rng.normal(0, np.sqrt(2 / (ci * 9)), (co, ci, 3, 3)).astype(np.float32),
+              np.zeros(co, np.float32)) for ci, co in zip(ch[:-1], ch[1:])]
+    d = shape["dense"]
+    dense = [(rng.normal(0, np.sqrt(2 / a), (a, b)).astype(np.float32), np.zeros(b, np.float32))
+             for a, b in zip(d[:-1], d[1:])]
+    return {"side": shape["side"], "convs": convs, "dense": dense}
+
+
+def forward(net: dict, x: np.ndarray) -> np.ndarray:
+    """Class probabilities for a batch (batch, 3, side, side) of tensors in [0, 1]."""
+    from numpy.lib.stride_tricks import sliding_window_view
+
+    h = x.astype(np.float32)
+    for w, b in net["convs"]:
+        win = sliding_window_view(h, (3, 3), axis=(2, 3))
+        h = np.einsum("bihwkl,oikl->bohw", win, w, optimize=True) + b[None, :, None, None]
+        h = np.maximum(h, 0.0)
+        n, c, hh, ww = h.shape
+        h = h[:, :, :hh // 2 * 2, :ww // 2 * 2].reshape(n, c, hh // 2, 2, ww // 2, 2).max((3, 5))
+    h = h.reshape(len(h), -1)
+    for i, (w, b) in enumerate(net["dense"]):
+        h = h @ w + b
+        if i < len(net["dense"]) - 1:
+            h = np.maximum(h, 0.0)
+    z = h - h.max(axis=1, keepdims=True)
+    e = np.exp(z)
+    return e / e.sum(axis=1, keepdims=True)
+
+
+def score_images(tensors: DataFrame, net: dict, pixels: str = "pixels",
+                 batch_size: int = 16) -> DataFrame:
+    """Batch inference of a supplied network over an image-tensor table.
+
+    Adds ``probs`` (one value per class) and ``predicted`` (index of the largest,
+    smallest on ties).  Batches move through Arrow into NumPy; the weights
+    travel with the function, loaded once per Python worker.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+
+    side = net["side"]
+
+    def make_predict_fn():
+        def predict(batch):
+            return forward(net, batch.reshape(len(batch), 3, side, side))
+        return predict
+
+    udf = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()),
+                            batch_size=batch_size, input_tensor_shapes=[[3 * side * side]])
+    out = tensors.withColumn("probs", udf(F.col(pixels)))
+    m = F.array_max("probs")
+    return out.withColumn("predicted", (F.array_position("probs", m) - 1).cast("int"))

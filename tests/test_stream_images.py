@@ -119,3 +119,40 @@ def test_catalog_and_resize(spark):
     assert np.abs(t - naive).max() < 1e-5
     g = np.array(tensors[files[1][0]]).reshape(3, 8, 8)
     assert np.allclose(g[0], g[1]) and np.allclose(g[1], g[2])
+
+
+def test_network_inference_matches_naive_loops(spark):
+    shape = images.network_shape(side=12, channels=(3, 4, 5), dense=(6,), classes=3)
+    net = images.random_network(shape, seed=1)
+    rng = np.random.default_rng(2)
+    x = rng.random((3, 3, 12, 12)).astype(np.float32)
+
+    def naive(img):
+        h = img.astype(np.float64)
+        for w, b in net["convs"]:
+            co, ci = w.shape[:2]
+            out = np.zeros((co, h.shape[1] - 2, h.shape[2] - 2))
+            for o in range(co):
+                for i in range(out.shape[1]):
+                    for j in range(out.shape[2]):
+                        out[o, i, j] = (h[:, i:i + 3, j:j + 3] * w[o]).sum() + b[o]
+            out = np.maximum(out, 0)
+            p = np.zeros((co, out.shape[1] // 2, out.shape[2] // 2))
+            for i in range(p.shape[1]):
+                for j in range(p.shape[2]):
+                    p[:, i, j] = out[:, 2 * i:2 * i + 2, 2 * j:2 * j + 2].max(axis=(1, 2))
+            h = p
+        v = h.ravel()
+        for k, (w, b) in enumerate(net["dense"]):
+            v = v @ w + b
+            if k < len(net["dense"]) - 1:
+                v = np.maximum(v, 0)
+        e = np.exp(v - v.max())
+        return e / e.sum()
+
+    df = spark.createDataFrame([(i, x[i].ravel().tolist()) for i in range(3)],
+                               "id int, pixels array<float>")
+    rows = images.score_images(df, net, batch_size=2).orderBy("id").collect()
+    for i, r in enumerate(rows):
+        assert np.allclose(r["probs"], naive(x[i]), atol=1e-5)
+        assert r["predicted"] == int(np.argmax(naive(x[i])))

@@ -194,3 +194,43 @@ PATIENT_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
      for chk, c, cond in _CHECKS]
     + ["SELECT 'repeated', 'id', count(id) - count(DISTINCT id), "
        "coalesce((count(id) - count(DISTINCT id)) / nullif(count(*), 0), 0.0) FROM patients"])
+
+KERNEL_DENSITY_SQL = _long(_NUMERIC) + """,
+s AS (SELECT col, count(*) AS k, stddev_samp(value) AS sd, min(value) AS lo, max(value) AS hi
+      FROM l GROUP BY col HAVING count(*) >= 2 AND stddev_samp(value) > 0),
+h AS (SELECT *, sd * pow(CAST(k AS DOUBLE), -0.2) AS bw FROM s),
+grid AS (SELECT h.*, p.point,
+           (lo - 3 * bw) + ((hi + 3 * bw) - (lo - 3 * bw)) * p.point / 199.0 AS x
+         FROM h, range(200) p(point)),
+v AS (SELECT col, value, count(*) AS n FROM l GROUP BY col, value)
+SELECT g.col AS "column", CAST(g.point AS INT) AS point, g.x,
+  sum(v.n * exp(-0.5 * ((g.x - v.value) / g.bw) * ((g.x - v.value) / g.bw)))
+    * (1.0 / sqrt(2 * pi())) / (g.k * g.bw) AS density,
+  g.bw AS bandwidth
+FROM grid g JOIN v ON v.col = g.col
+GROUP BY g.col, g.point, g.x, g.k, g.bw
+"""
+
+
+def _normal_quantiles() -> str:
+    from statistics import NormalDist
+
+    nd = NormalDist()
+    return ", ".join(f"({k}, {nd.inv_cdf(k / 100)!r})" for k in range(1, 100))
+
+
+QQ_NORMAL_SQL = _long(_NUMERIC) + f""",
+theo AS (SELECT k, CAST(theoretical AS DOUBLE) AS theoretical
+         FROM (VALUES {_normal_quantiles()}) t(k, theoretical)),
+qs AS (SELECT col, quantile_cont(value, [{", ".join(str(k / 100) for k in range(1, 100))}])
+         AS arr FROM l GROUP BY col),
+q AS (SELECT qs.col, t.k, t.theoretical, qs.arr[t.k] AS sample FROM qs, theo t),
+line AS (SELECT col, (max(sample) FILTER (WHERE k = 75) - max(sample) FILTER (WHERE k = 25))
+           / (max(theoretical) FILTER (WHERE k = 75) - max(theoretical) FILTER (WHERE k = 25))
+           AS slope,
+         max(sample) FILTER (WHERE k = 25) AS s25, max(theoretical) FILTER (WHERE k = 25) AS t25
+         FROM q GROUP BY col)
+SELECT q.col AS "column", CAST(q.k AS INT) AS k, q.theoretical, q.sample, line.slope,
+  line.s25 - line.slope * line.t25 AS intercept
+FROM q JOIN line USING (col)
+"""

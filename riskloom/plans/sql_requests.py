@@ -80,3 +80,19 @@ SELECT request_id,
     lambda x: x IS NOT NULL) AS missing
 FROM b
 """
+
+_INTS = ["age_years", "gender", "height", "ap_hi", "ap_lo", "cholesterol", "gluc", "smoke",
+         "alco", "active"]
+
+DERIVE_FORM_FEATURES_SQL = _BODIES + """
+SELECT request_id,
+  CAST(round((""" + _x("age_years") + """) * 365.25) AS INT) AS age_days,
+  """ + ",\n  ".join(f"CAST(trunc({_x(k)}) AS INT) AS {k}" if k != "weight" else ""
+                      for k in _INTS[:3]) + """,
+  """ + _x("weight") + """ AS weight,
+  """ + ",\n  ".join(f"CAST(trunc({_x(k)}) AS INT) AS {k}" for k in _INTS[3:]) + """,
+  CASE WHEN (""" + _x("height") + """) <> 0 AND (""" + _x("weight") + """) IS NOT NULL THEN
+    round((""" + _x("weight") + """) / (((""" + _x("height") + """) / 100.0)
+      * ((""" + _x("height") + """) / 100.0)), 1) END AS bmi
+FROM b
+"""

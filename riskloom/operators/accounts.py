@@ -103,3 +103,15 @@ def unknown_role_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
     """Changes whose account id matches no account (NULL ids included)."""
     ids = users.select(F.col("id").alias("_id"))
     return changes.join(ids, changes["user_id"] == ids["_id"], "left_anti")
+
+
+def lookup_by_key(df: DataFrame, key: str, keys: DataFrame, keys_col: str | None = None) -> DataFrame:
+    """Bulk point lookup: one row per distinct non-null requested key, ``found`` and the
+    matching record's columns (NULL when not found).  ``key`` must be unique in ``df``."""
+    kc = keys_col or key
+    wanted = keys.select(F.col(kc).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    hit = df.withColumn("_hit", F.lit(True))
+    joined = wanted.join(hit, wanted["_key"] == hit[key], "left")
+    rest = [c for c in df.columns if c != key]
+    return joined.select(F.col("_key").alias(key), F.coalesce("_hit", F.lit(False)).alias("found"),
+                         *rest)

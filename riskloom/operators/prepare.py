@@ -251,3 +251,29 @@ def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42,
     h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
     u = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
     return df.where(u < F.lit(float(fraction)))
+
+
+# ----------------------------------------------------------- feature lists
+
+def pick_features(df: DataFrame, include: list[str] | None = None,
+                  exclude: tuple[str, ...] = ("id", "cardio", "label"),
+                  keep: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
+    """Select features by allow-list, or every non-text column except ``exclude``.
+
+    Returns the frame (``keep`` columns first, then the features in order) and
+    the allow-listed names that are absent, which are skipped rather than failing.
+    """
+    if include is None:
+        feats = [f.name for f in df.schema.fields
+                 if f.name not in exclude and f.name not in keep
+                 and f.dataType.simpleString() != "string"]
+        missing = []
+    else:
+        feats = [c for c in include if c in df.columns]
+        missing = [c for c in include if c not in df.columns]
+    return df.select(*keep, *feats), missing
+
+
+def cast_features(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Cast features to double; text that is not a number becomes NULL, not an error."""
+    return df.withColumns({c: F.col(c).try_cast("double") for c in cols})

@@ -18,14 +18,30 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return log.dedupe_log(read_table(spark, folder, "predictions"))
 
 
-def dedupe_assessment_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The log with one row per assessment id."""
-    return _log(spark, folder)
+def _fresh(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    from riskloom.session import scratch_path
+
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+
 
+def dedupe_assessment_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The log with one row per assessment id, written to ``output`` and read back."""
+    target = output or _fresh(spark, "log-deduplicated")
+    _log(spark, folder).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
-def enforce_user_fk(spark: SparkSession, folder: str) -> DataFrame:
-    """Each assessment's account-reference status: ok, null_user or unknown_user."""
-    checked = log.user_key_status(_log(spark, folder), read_table(spark, folder, "users"))
+
+def enforce_user_fk(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each assessment's account-reference status: ok, null_user or unknown_user.
+
+    Valid and rejected rows are also written to ``output``/ok and ``output``/rejected.
+    """
+    users = read_table(spark, folder, "users")
+    target = output or _fresh(spark, "log-user-check")
+    log.split_by_user_key(_log(spark, folder), users, f"{target}/ok", f"{target}/rejected")
+    checked = log.user_key_status(_log(spark, folder), users)
     return checked.select("id", "user_id", "status")
 
 
@@ -83,17 +99,29 @@ def lookup_users_by_name(spark: SparkSession, folder: str) -> DataFrame:
                                    read_table(spark, folder, "signups"))
 
 
-def register_users(spark: SparkSession, folder: str) -> DataFrame:
-    """The outcome of each sign-up request against the accounts table."""
-    out = accounts.register_users(read_table(spark, folder, "users"),
-                                  read_table(spark, folder, "signups"))
+def register_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The outcome of each sign-up request; the new accounts snapshot goes to ``output``."""
+    users = read_table(spark, folder, "users")
+    out = accounts.register_users(users, read_table(spark, folder, "signups"))
+    target = output or _fresh(spark, "accounts-after-signup")
+    accounts.accounts_after_signup(users, out).write.mode("overwrite").parquet(target)
     return out.drop("requested_at")
 
 
-def update_user_roles(spark: SparkSession, folder: str) -> DataFrame:
-    """The accounts table after the role-change batch."""
-    return accounts.apply_role_changes(read_table(spark, folder, "users"),
-                                       read_table(spark, folder, "role_changes"))
+def update_user_roles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The accounts table after the role-change batch.
+
+    Writes the new snapshot to ``output``/accounts and the changes naming no
+    account to ``output``/unknown_changes.
+    """
+    users = read_table(spark, folder, "users")
+    changes = read_table(spark, folder, "role_changes")
+    updated = accounts.apply_role_changes(users, changes)
+    target = output or _fresh(spark, "accounts-after-roles")
+    updated.write.mode("overwrite").parquet(f"{target}/accounts")
+    accounts.unknown_role_changes(users, changes).write.mode("overwrite") \
+        .parquet(f"{target}/unknown_changes")
+    return updated
 
 
 def best_model_per_run(metrics: DataFrame, order: list[str] | None = None) -> DataFrame:

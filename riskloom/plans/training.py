@@ -37,10 +37,28 @@ def save_prepared(spark: SparkSession, prepared: DataFrame, scaler: FeatureScale
         .write.mode("overwrite").text(f"{path}/scaler")
 
 
-def prepare_training_data(spark: SparkSession, folder: str) -> DataFrame:
-    """The standardized 14-feature training table with its seeded hold-out."""
-    prepared, _ = prepare_training_table(read_table(spark, folder, "patients"))
-    return prepared
+def prepare_training_data(spark: SparkSession, folder: str, output: str | None = None,
+                          write: bool = True) -> DataFrame:
+    """The standardized 14-feature training table with its seeded hold-out.
+
+    Writes the table and the scaler's medians, means and deviations to
+    ``output`` (a fresh folder under the checkpoint location by default) and
+    returns the written table.
+    """
+    prepared, scaler = prepare_training_table(read_table(spark, folder, "patients"))
+    if not write:
+        return prepared
+    target = output or _fresh(spark, "prepared")
+    save_prepared(spark, prepared, scaler, target)
+    return spark.read.parquet(f"{target}/table")
+
+
+def _fresh(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    from riskloom.session import scratch_path
+
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
 
 
 def _prepared(spark: SparkSession, folder: str, for_jvm: bool = True) -> DataFrame:
@@ -49,7 +67,7 @@ def _prepared(spark: SparkSession, folder: str, for_jvm: bool = True) -> DataFra
     MLlib fits get partitions spread over the cores; the Python histogram
     passes of second-order boosting get fewer, larger ones.
     """
-    return materialize(spark, prepare_training_data(spark, folder), for_jvm=for_jvm)
+    return materialize(spark, prepare_training_data(spark, folder, write=False), for_jvm=for_jvm)
 
 
 def split_random(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,6 +148,7 @@ def grid_search_cv(spark: SparkSession, folder: str, k: int = 5,
                    candidates: list[dict] | None = None, save_path: str | None = None) -> DataFrame:
     """Mean and deviation of fold AUC per logistic candidate, ranked; refit the best."""
     cands = LOGISTIC_GRID if candidates is None else candidates
+    save_path = save_path or _fresh(spark, "grid-best")
     train = _prepared(spark, folder).where(F.col("split") == "train")
     folded = sampling.stratified_kfold(train, "id", "label", k, SEED).cache()
     results = models.cross_validate(

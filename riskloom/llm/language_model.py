@@ -9,8 +9,8 @@ to right carries the state along and adds the weights up.
 
 Pair and word counts grow with the corpus and never gather in one place.  Texts
 are coded once, in blocks of a few megabytes.  Each block then asks for the counts
-of its own distinct words and for the arcs of its own distinct pairs, by joins, and
-walks through that slice of the automaton.
+of its own distinct words and for the arcs of its own distinct pairs, by sums over all blocks that
+have them, and walks through that slice of the automaton.
 """
 
 from __future__ import annotations
@@ -23,15 +23,15 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.text import blocks, lower_table, split_words, sums_by_text
 from riskloom.session import scratch_path
 from riskloom.sources.tables import read_table
 
-# Least share of the training tokens of a word that is a state: 50,000 states at most.
-STATE_SHARE = 2e-5
+# Least share of the training tokens of a word that is a state: 20,000 states at most.
+STATE_SHARE = 5e-5
 # Added to the count of each word, and of one unknown word.
 ADDED = 0.1
 # Taken off the count of each seen pair and given to the failure arc.
@@ -39,7 +39,7 @@ DISCOUNT = 0.75
 # One in so many documents is held out, by a checksum of its key.
 HELD_OUT = 10
 
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 12_000_000
 _LOWER = lower_table()
 # Stands for the end of a document; no word contains white space.
 _END = xxhash.xxh64_intdigest("\n") - (1 << 63)
@@ -48,6 +48,15 @@ CODED = ("block bigint, keys array<bigint>, held array<boolean>, starts array<bi
          "words array<bigint>, counts array<bigint>")
 
 
+def _planes(codes: np.ndarray) -> bytes:
+    """Codes with all lowest bytes first, then all second ones, and so on; this compresses well."""
+    return np.ascontiguousarray(codes.view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _from_planes(data: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block: texts as codes, the distinct words as 64-bit hashes with their training counts."""
     first = TaskContext.get().partitionId() << 32
@@ -61,7 +70,7 @@ def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = block.column("held").to_numpy(zero_copy_only=False)
         training = codes[np.repeat(~held, np.diff(starts))]
         row = [pa.array([first + number]), *[pa.ListArray.from_arrays([0, len(x)], x) for x in (
-            block.column("key"), pa.array(held), pa.array(starts))], pa.array([codes.tobytes()], pa.binary()),
+            block.column("key"), pa.array(held), pa.array(starts))], pa.array([_planes(codes)], pa.binary()),
             *[pa.ListArray.from_arrays([0, len(x)], pa.array(x)) for x in (
                 words, np.bincount(training, minlength=len(words)))]]
         yield pa.RecordBatch.from_arrays(row, ["block", "keys", "held", "starts", "codes", "words", "counts"])
@@ -80,28 +89,29 @@ class States:
     def of(self, words: np.ndarray) -> np.ndarray:
         """State of each word, or -1 for the root."""
         if not len(self.words):
-            return np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, -1)
+            return np.full(len(words), -1, np.int32)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1).astype(np.int32)
+        return np.where(self.words[at] == words, at, np.int32(-1))
 
     def log_word(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + ADDED) / (self.tokens + ADDED * (self.distinct + 1)))
 
 
 def _token_states(codes: np.ndarray, starts: np.ndarray, words: np.ndarray,
-                  states: States) -> tuple[np.ndarray, np.ndarray]:
-    """State in which each token is read, and the pair it forms with it (-1 for none)."""
+                  states: States) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """State in which each token is read; tokens that lead from state to state, and their pairs."""
     after = states.of(words)[codes]
     end = states.of(np.array([_END]))[0]
     before = np.append(end, after[:-1])
     before[starts[:-1]] = end
-    return before, np.where((before >= 0) & (after >= 0), before * max(1, len(states.words)) + after, -1)
+    at = np.flatnonzero((before >= 0) & (after >= 0))
+    return before, at, before[at].astype(np.int64) * len(states.words) + after[at]
 
 
 def _block(row: pa.RecordBatch | pa.Table, i: int = 0) -> dict[str, np.ndarray]:
     block = {c: row.column(c)[i].values.to_numpy(zero_copy_only=False)
              for c in ("held", "starts", "words") if c in row.schema.names}
-    return block | {"codes": np.frombuffer(row.column("codes")[i].as_buffer(), np.int32)}
+    return block | {"codes": _from_planes(row.column("codes")[i].as_buffer())}
 
 
 def _pair_counter(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -110,27 +120,26 @@ def _pair_counter(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Ite
         for batch in batches:
             for i in range(batch.num_rows):
                 b = _block(batch, i)
-                _, pairs = _token_states(b["codes"], b["starts"], b["words"], shared.value)
+                _, at, pairs = _token_states(b["codes"], b["starts"], b["words"], shared.value)
                 distinct, place = np.unique(pairs, return_inverse=True)
-                training = np.repeat(~b["held"], np.diff(b["starts"]))
+                training = np.repeat(~b["held"], np.diff(b["starts"]))[at]
                 counts = np.bincount(place[training], minlength=len(distinct))
-                real = distinct >= 0
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(real.sum(), batch.column("block")[i].as_py())), pa.array(distinct[real]),
-                    pa.array(counts[real])], ["block", "pair", "n"])
+                block = np.full(len(distinct), batch.column("block")[i].as_py())
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (block, distinct, counts))], ["block", "at", "n"])
     return count
 
 
 def _walk(b: dict[str, np.ndarray], counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray,
           states: States) -> tuple[np.ndarray, np.ndarray]:
     """Log-probability of each token by itself, and along the automaton (``pairs`` sorted)."""
-    before, pair = _token_states(b["codes"], b["starts"], b["words"], states)
+    before, at, pair = _token_states(b["codes"], b["starts"], b["words"], states)
     alone = states.log_word(counts)[b["codes"]]
     along = alone + np.append(states.backoff, 0.0)[before]  # the root, -1, has no failure arc
     if len(pairs):
-        at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
-        arc = np.flatnonzero(pairs[at] == pair)
-        seen = (pair_counts[at[arc]] - DISCOUNT) / states.counts[before[arc]]
+        known = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+        real = pairs[known] == pair
+        arc = at[real]
+        seen = (pair_counts[known[real]] - DISCOUNT) / states.counts[before[arc]]
         along[arc] = np.log10(seen + 10.0 ** along[arc])
     return alone, along
 
@@ -182,27 +191,32 @@ def score_documents(df: DataFrame, text: str = "text", key: str = "doc_id", held
     coded = written(df.select(F.col(key).cast("bigint").alias("key"), (checksum % held_out == 0).alias("held"),
                               F.col(text).cast("string").alias("text")).mapInArrow(_code, CODED), "coded")
 
+    def summed(counts: DataFrame, by: str) -> DataFrame:
+        """Each block's rows with the sum over all blocks, and one row of each ``by`` marked; seen ones only."""
+        same = Window.partitionBy(by)
+        return (counts.withColumn("total", F.sum("n").over(same))
+                .withColumn("one", F.row_number().over(same.orderBy(by)) == 1).where("total > 0").drop("n"))
+
     listed = coded.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
         "block", F.col("at").cast("bigint").alias("at"), F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    words = written(listed.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "words")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    frequent = words.where(F.col("n") >= state_share * tokens).orderBy("word").collect()
+    words = written(summed(listed, "word"), "words")
+    distinct = words.where("one")
+    tokens, n_distinct = distinct.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("total")).first()
+    frequent = distinct.where(F.col("total") >= state_share * tokens).select("word", "total").orderBy("word").collect()
     states = States(np.array([r["word"] for r in frequent], np.int64),
-                    np.array([r["n"] for r in frequent], np.float64), tokens, distinct)
+                    np.array([r["total"] for r in frequent], np.float64), tokens, n_distinct)
 
     counter = _pair_counter(spark.sparkContext.broadcast(states))
-    seen = written(coded.select("block", "held", "starts", "words", "codes")
-                   .mapInArrow(counter, "block bigint, pair bigint, n bigint"), "pairs")
-    arcs = written(seen.groupBy("pair").agg(F.sum("n").alias("n")).where("n > 0"), "arcs")
-    kept = arcs.groupBy(F.expr(f"pair div {max(1, len(frequent))}").alias("state")).agg(
-        F.sum(F.col("n") - DISCOUNT).alias("n")).collect()
+    pairs = written(summed(coded.select("block", "held", "starts", "words", "codes")
+                           .mapInArrow(counter, "block bigint, at bigint, n bigint"), "at"), "pairs")
+    kept = pairs.where("one").groupBy(F.expr(f"at div {max(1, len(frequent))}").alias("state")).agg(
+        F.sum(F.col("total") - DISCOUNT).alias("n")).collect()
     mass = np.zeros(len(frequent))
     mass[[r["state"] for r in kept]] = [r["n"] for r in kept]
     backoff = np.log10(1 - mass / np.maximum(states.counts, 1))
 
-    found = (listed.select("block", "word", "at").join(words, "word").select("block", F.lit(False).alias("arc"), "at", "n")
-             .union(seen.select("block", "pair").join(arcs, "pair").select(
-                 "block", F.lit(True).alias("arc"), F.col("pair").alias("at"), "n")))
+    found = words.select("block", F.lit(False).alias("arc"), "at", F.col("total").alias("n")).union(
+        pairs.select("block", F.lit(True).alias("arc"), "at", F.col("total").alias("n")))
     scorer = _scorer(spark.sparkContext.broadcast(replace(states, backoff=backoff)))
     texts = spark.read.schema(CODED).parquet(f"{folder}/coded").drop("counts")
     scored = (texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(scorer, SCORES))

@@ -44,16 +44,17 @@ class Words:
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str,
            max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slice batches so that each holds about ``max_bytes`` of text, and one row at least."""
+    """Slice batches evenly so that each holds at most about ``max_bytes`` of text, and one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
+        share = ends[-1] / max(1, -(-ends[-1] // max_bytes))
         begin = 0
         while begin < batch.num_rows:
             before = ends[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+            end = max(begin + 1, int(np.searchsorted(ends, before + share + 1, "right")))
             yield batch.slice(begin, end - begin)
             begin = end
 

@@ -23,9 +23,9 @@ from riskloom.sources.tables import read_table
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Documents whose id and hash of the text are among the chosen ones."""
-    chosen = chosen.select(F.col("doc_id").alias("chosen"), "text_hash").distinct()
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen"))
-                     & (F.xxhash64("text") == F.col("text_hash")), "left_semi")
+    chosen = chosen.select(F.col("doc_id").alias("_chosen_id"), F.col("text_hash").alias("_chosen_hash")).distinct()
+    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_chosen_id"))
+                     & (F.xxhash64("text") == F.col("_chosen_hash")), "left_semi")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,15 +37,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    kept = _only(docs, near_duplicates(docs).where("stays")).withColumn("text_hash", F.xxhash64("text"))
-    copies = Window.partitionBy("doc_id", "text_hash").orderBy("doc_id")
-    return kept.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select(docs.columns)
+    kept = _only(docs, near_duplicates(docs).where("stays")).withColumn("_hash", F.xxhash64("text"))
+    copies = Window.partitionBy("doc_id", "_hash").orderBy("doc_id")
+    return kept.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
-    found = find_passages(docs, read_table(spark, folder, "benchmark"))
-    return found.where("n_hit = 0").select(docs.columns)
+    whole = docs.select(F.struct("*").alias("row"), "text")
+    found = find_passages(whole, read_table(spark, folder, "benchmark"), keep=["row"])
+    return found.where("n_hit = 0").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,8 +54,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Documents that share an id stay or go together.
     """
-    chosen = mix(with_tree(docs), max_epochs=1, weights=domain_weights(spark)).select(F.col("doc_id").alias("chosen"))
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
+    chosen = mix(with_tree(docs), max_epochs=1, weights=domain_weights(spark)).select(F.col("doc_id").alias("_chosen"))
+    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi")
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

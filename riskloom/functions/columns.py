@@ -30,13 +30,6 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def ceil_fraction(n: Column, fraction: float) -> Column:
-    """ceil(fraction * n) in exact rational arithmetic (0.2 * 15 is 3, not 4)."""
-    q = Fraction(str(fraction)).limit_denominator(10**9)
-    return F.floor((n * F.lit(q.numerator) + F.lit(q.denominator - 1))
-                   / F.lit(q.denominator)).cast("long")
-
-
 def fraction_parts(fraction: float) -> tuple[int, int]:
     """Numerator and denominator of a decimal fraction such as 0.2 -> (1, 5)."""
     q = Fraction(str(fraction)).limit_denominator(10**9)

@@ -50,9 +50,9 @@ def number_field(obj: Column, key: str) -> Column:
 
 
 def whole_number_field(obj: Column, key: str, dtype: str = "int") -> Column:
-    """``obj[key]`` when it is a JSON number with no fraction, else NULL."""
+    """``obj[key]`` when it is a JSON number with no fraction that fits ``dtype``, else NULL."""
     x = number_field(obj, key)
-    return F.when(x == F.floor(x), x.cast(dtype))
+    return F.when(x % 1 == 0, x.try_cast(dtype))
 
 
 def string_field(obj: Column, key: str) -> Column:
@@ -81,11 +81,6 @@ def has_value(obj: Column, key: str) -> Column:
     return F.coalesce(t.isNotNull() & (t != "VOID"), F.lit(False))
 
 
-def raw_text_field(obj: Column, key: str) -> Column:
-    """The field as text whatever its JSON type (numbers in JSON notation)."""
-    return F.try_variant_get(obj, _path(key), "string")
-
-
 def try_object_field(obj: Column, key: str) -> Column:
     """``obj[key]`` as a VARIANT when it is a JSON object, else NULL."""
     sub = F.try_variant_get(obj, _path(key), "variant")

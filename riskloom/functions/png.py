@@ -1,8 +1,8 @@
 """Minimal PNG reading for image tables: header fields and 8-bit pixel decoding.
 
 Used inside Arrow-batched UDFs.  Supports the PNG colour types (gray,
-gray+alpha, RGB, RGBA, palette) at bit depth 8 or 16, non-interlaced, with
-all five scanline filters.  A file that is truncated, fails its checksum or
+gray+alpha, RGB, RGBA, palette) at all their bit depths, interlaced or not,
+with all five scanline filters.  A file that is truncated, fails its checksum or
 does not inflate to the declared size is reported as unreadable.
 """
 
@@ -16,6 +16,11 @@ import numpy as np
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel for each PNG colour type.
 CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# Bits per sample that each colour type allows.
+DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+# First column and row, and the steps between them, of each pass over the image.
+WHOLE = [(0, 0, 1, 1)]
+INTERLACED = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
 
 
 class PngError(ValueError):
@@ -71,14 +76,13 @@ def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray
         elif kind == 1:
             cur = (np.cumsum(line.reshape(-1, bpp), axis=0) & 0xFF).ravel()
         else:
-            cur = np.zeros(stride, dtype=np.int32)
+            # Each byte needs the one before it; plain integers are the fastest way there.
+            above, raw_line, cur = prev.tolist(), line.tolist(), [0] * stride
             for x in range(stride):
                 a = cur[x - bpp] if x >= bpp else 0
-                b = prev[x]
-                c = prev[x - bpp] if x >= bpp else 0
-                if kind == 1:
-                    pred = a
-                elif kind == 3:
+                b = above[x]
+                c = above[x - bpp] if x >= bpp else 0
+                if kind == 3:
                     pred = (a + b) >> 1
                 elif kind == 4:
                     p = a + b - c
@@ -86,57 +90,79 @@ def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray
                     pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
                 else:
                     raise PngError("bad filter")
-                cur[x] = (line[x] + pred) & 0xFF
+                cur[x] = (raw_line[x] + pred) & 0xFF
+            cur = np.array(cur, dtype=np.int32)
         out[y] = cur
         prev = cur
     return out
 
 
-def inflate_checked(data: bytes) -> tuple[np.ndarray, dict, int, int]:
+def _passes(info: dict) -> list[tuple[slice, slice, int, int, int]]:
+    """Rows and columns that each pass fills, its height and width, and the bytes of a line."""
+    out = []
+    bits = CHANNELS[info["color_type"]] * info["depth"]
+    for x, y, dx, dy in INTERLACED if info["interlace"] else WHOLE:
+        width, height = -(-(info["width"] - x) // dx), -(-(info["height"] - y) // dy)
+        if width > 0 and height > 0:
+            out.append((slice(y, None, dy), slice(x, None, dx), height, width, -(-width * bits // 8)))
+    return out
+
+
+def inflate_checked(data: bytes) -> tuple[np.ndarray, dict]:
     """Inflated scanlines and header after every completeness check; raises PngError."""
     info = read_chunks(data)
-    if info["interlace"] != 0:
-        raise PngError("interlaced images are not supported")
-    ctype, depth = info["color_type"], info["depth"]
-    if ctype not in CHANNELS or depth not in (8, 16):
+    if info["depth"] not in DEPTHS.get(info["color_type"], ()) or info["interlace"] > 1:
         raise PngError("unsupported pixel format")
-    w, h = info["width"], info["height"]
-    samples = CHANNELS[ctype]
-    bpp = samples * depth // 8
-    stride = w * bpp
+    if info["color_type"] == 3 and info["palette"] is None:
+        raise PngError("missing palette")
     try:
         raw = zlib.decompress(info["data"])
     except zlib.error as exc:
         raise PngError("corrupt image data") from exc
-    if len(raw) != h * (stride + 1):
+    scan, at = np.frombuffer(raw, dtype=np.uint8), 0
+    for _, _, height, _, stride in _passes(info):
+        size = height * (stride + 1)
+        if len(scan) < at + size:
+            raise PngError("truncated")
+        if scan[at:at + size:stride + 1].max() > 4:
+            raise PngError("bad filter")
+        at += size
+    if at != len(scan):
         raise PngError("truncated")
-    scan = np.frombuffer(raw, dtype=np.uint8)
-    if h and scan.reshape(h, stride + 1)[:, 0].max() > 4:
-        raise PngError("bad filter")
-    return scan, info, stride, bpp
+    return scan, info
 
 
 def validate(data: bytes) -> dict:
     """Header of a complete, decodable PNG (no pixel reconstruction); raises PngError."""
-    _, info, _, _ = inflate_checked(data)
-    return info
+    return inflate_checked(data)[1]
+
+
+def _samples(lines: np.ndarray, depth: int, count: int) -> np.ndarray:
+    """The first ``count`` samples of each line: 16-bit ones by their upper byte, small ones as they are."""
+    if depth == 16:
+        return lines[:, ::2]
+    if depth == 8:
+        return lines
+    bits = np.unpackbits(lines, axis=1).reshape(len(lines), -1, depth)
+    return (bits @ (1 << np.arange(depth)[::-1]))[:, :count]
 
 
 def decode(data: bytes) -> tuple[np.ndarray, dict]:
     """Pixels as uint8 (height, width, samples) and the header; raises PngError."""
-    scan, info, stride, bpp = inflate_checked(data)
-    w, h = info["width"], info["height"]
-    ctype, depth = info["color_type"], info["depth"]
-    samples = CHANNELS[ctype]
-    px = _unfilter(scan, h, stride, bpp)
-    if depth == 16:
-        px = px.reshape(h, w * samples, 2)[:, :, 0]
-    img = px.reshape(h, w, samples).astype(np.uint8)
-    if ctype == 3:
-        if info["palette"] is None:
-            raise PngError("missing palette")
-        img = info["palette"][img[:, :, 0]]
-    return img, info
+    scan, info = inflate_checked(data)
+    kind, depth = info["color_type"], info["depth"]
+    samples = CHANNELS[kind]
+    img, at = np.zeros((info["height"], info["width"], samples), np.uint8), 0
+    for rows, columns, height, width, stride in _passes(info):
+        size = height * (stride + 1)
+        lines = _unfilter(scan[at:at + size], height, stride, max(1, samples * depth // 8)).astype(np.uint8)
+        img[rows, columns] = _samples(lines, depth, width * samples).reshape(height, width, samples)
+        at += size
+    if kind == 3:
+        if len(img) and img.max() >= len(info["palette"]):
+            raise PngError("colour outside the palette")
+        return info["palette"][img[:, :, 0]], info
+    return (img * (255 // ((1 << depth) - 1)) if depth < 8 else img).astype(np.uint8), info
 
 
 def header_channels(info: dict) -> int:

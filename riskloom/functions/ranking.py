@@ -27,6 +27,13 @@ def hash_bucket(h: Column, bits: int = HASH_BUCKET_BITS) -> Column:
     return F.shiftright(h, 64 - bits)
 
 
+def _with_offsets(df: DataFrame, offsets: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the other columns of ``offsets`` by ``keys``, in which NULL equals NULL."""
+    right = offsets.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return df.join(right, same, "inner").drop(*[f"_right_{k}" for k in keys])
+
+
 def bucketed_row_number(df: DataFrame, bucket: Column, order: list[Column],
                         partition_by: list[str] | None = None,
                         name: str = "row_number") -> DataFrame:
@@ -44,7 +51,7 @@ def bucketed_row_number(df: DataFrame, bucket: Column, order: list[Column],
                    F.lit(0)))
                .drop("_n"))
     w = Window.partitionBy(*parts, "_bucket").orderBy(*order)
-    return (d.join(offsets, parts + ["_bucket"], "inner")
+    return (_with_offsets(d, offsets, parts + ["_bucket"])
             .withColumn(name, F.row_number().over(w) + F.col("_offset"))
             .drop("_bucket", "_offset"))
 
@@ -85,7 +92,7 @@ def running_totals(df: DataFrame, order_col: str, value_cols: list[str],
     key = F.col(order_col).desc() if descending else F.col(order_col).asc()
     inside = Window.partitionBy(*parts, "_bucket").orderBy(key).rowsBetween(
         Window.unboundedPreceding, 0)
-    out = d.join(offsets, parts + ["_bucket"], "inner")
+    out = _with_offsets(d, offsets, parts + ["_bucket"])
     for v in value_cols:
         out = out.withColumn(f"cum_{v}", F.sum(v).over(inside) + F.col(f"_o_{v}"))
     return out.drop("_bucket", *[f"_o_{v}" for v in value_cols])

@@ -7,6 +7,7 @@ distinct class names (a table as small as the class list).
 
 from __future__ import annotations
 
+import struct
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -34,7 +35,7 @@ def png_info(content: pd.Series) -> pd.DataFrame:
             out["height"].append(info["height"])
             out["channels"].append(png.header_channels(info))
             out["problem"].append(None)
-        except png.PngError as exc:
+        except (ValueError, struct.error) as exc:
             for k in ("width", "height", "channels"):
                 out[k].append(None)
             out["problem"].append(str(exc))
@@ -60,13 +61,13 @@ def catalog_images(files: DataFrame, root_marker: str = "/data/scans/",
     d = d.withColumn("_is_png", named_png)
     d = d.withColumn("_info", F.when(F.col("_is_png"), png_info(F.col(content))))
     ok = F.col("_is_png") & F.col("_info.problem").isNull()
-    d = d.withColumn("_ok", ok).cache()
+    d = d.withColumn("_ok", ok).drop(content).cache()
     images = d.where("_ok")
     classes = images.select("class").distinct()
     # One row per class name: a bounded window.
     classes = classes.withColumn("label", (F.dense_rank().over(Window.orderBy("class")) - 1)
                                  .cast("int"))
-    catalog = images.join(F.broadcast(classes), "class").select(
+    catalog = images.join(classes, "class").select(
         F.col(path).alias("path"), "split", "class", "label",
         F.col("_info.width").alias("width"), F.col("_info.height").alias("height"),
         F.col("_info.channels").alias("channels"), F.col("length"))

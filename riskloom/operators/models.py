@@ -25,7 +25,6 @@ from riskloom.operators import prepare
 from riskloom.operators.evaluate import roc_auc
 from riskloom.schemas import FEATURES
 
-FAMILIES = ("logistic_regression", "random_forest", "gradient_boosting", "xgboost")
 
 
 # ------------------------------------------------------------------ features

@@ -231,9 +231,9 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
                          F.col("sx").alias("sy"), F.col("sxx").alias("syy")).alias("u")
     both = t.join(mirror, "cell")
     n = F.col("n")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    va = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vb = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cov = F.col("sxy") - F.try_divide(F.col("sx") * F.col("sy"), n)
+    va = F.col("sxx") - F.try_divide(F.col("sx") * F.col("sx"), n)
+    vb = F.col("syy") - F.try_divide(F.col("sy") * F.col("sy"), n)
     a = (F.col("cell") / k).cast("int")
     b = F.col("cell") % k
     r = F.when((n >= 2) & (va > 1e-12 * F.col("sxx")) & (vb > 1e-12 * F.col("syy")) & (va > 0)

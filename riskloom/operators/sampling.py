@@ -101,13 +101,6 @@ def union_splits(*parts: DataFrame) -> DataFrame:
     return out
 
 
-def ceil_share(n: int, fraction: float) -> int:
-    num, den = fraction_parts(fraction)
-    return -(-n * num // den) if n else 0
-
-
-
-
 def smote(df: DataFrame, key: str, label: str, features: list[str], k: int = 5, seed: int = 42,
           exact: bool = True, **knn_options) -> DataFrame:
     """Grow the minority class to the majority count with synthetic rows (Chawla et al., 2002).

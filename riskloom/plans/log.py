@@ -127,8 +127,8 @@ def update_user_roles(spark: SparkSession, folder: str, output: str | None = Non
 def best_model_per_run(metrics: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Each run's model with the highest AUC (fixed family order, then name, on ties)."""
     order = MODEL_ORDER if order is None else order
-    rank = F.coalesce(F.array_position(F.array(*[F.lit(m) for m in order]),
-                                       F.col("model_name")), F.lit(len(order) + 1))
+    place = F.array_position(F.array(*[F.lit(m) for m in order]), F.col("model_name"))
+    rank = F.coalesce(F.nullif(place, F.lit(0)), F.lit(len(order) + 1))
     best = metrics.groupBy("run_id").agg(F.min_by(
         F.struct("model_name", "auc", "optimal_threshold", "trained_at"),
         F.struct((-F.col("auc")).alias("a"), rank.alias("r"), F.col("model_name").alias("m")))

@@ -152,7 +152,7 @@ def grid_search_cv(spark: SparkSession, folder: str, k: int = 5,
     train = _prepared(spark, folder).where(F.col("split") == "train")
     folded = sampling.stratified_kfold(train, "id", "label", k, SEED).cache()
     results = models.cross_validate(
-        folded, lambda p, n: models.logistic(p["C"], p["penalty"], n, max_iter=200, tol=1e-6),
+        folded, lambda p, n: models.logistic(p["C"], p["penalty"], n, max_iter=1000, tol=1e-6),
         cands, "fold", k)
     if save_path:
         best = min(results, key=lambda r: r["rank"])["params"]
@@ -249,7 +249,7 @@ def model_round_trip(spark: SparkSession, folder: str, path: str | None = None)
     scaler = FeatureScaler.fit(raw, FEATURES)
     data = scaler.transform(raw).cache()
     n = data.count()
-    model = models.fit_pipeline(data, models.logistic(1.0, "l2", n, max_iter=200, tol=1e-8))
+    model = models.fit_pipeline(data, models.logistic(1.0, "l2", n, max_iter=1000, tol=1e-8))
     bundle = ModelBundle(model, scaler, 0.5, "pipeline", "logistic_regression")
     target = path or scratch_path(spark, f"bundle-{uuid.uuid4().hex}")
     bundle.save(spark, f"{target}/model")

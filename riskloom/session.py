@@ -31,9 +31,9 @@ def build_session(app_name: str = "riskloom", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (a local session, as in tests) is a fresh folder made and set, so jobs
-    on a cluster always write lineage cuts to the folder the cluster names.
+    Reads ``spark.checkpoint.dir`` from the session.  A local session that
+    leaves it unset gets a fresh folder; on a cluster, whose machines would each
+    write to a folder of their own, an unset one is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -42,6 +42,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="riskloom-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -18,6 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators import assess
 from riskloom.schemas import SCORE_REQUESTS
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _batch_writer(users: DataFrame, bundle, out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -37,7 +40,7 @@ def run_assessment_stream(spark: SparkSession, source: str, users: DataFrame, bu
                           out_dir: str, available_now: bool = True,
                           max_files_per_trigger: int | None = None,
                           file_pattern: str | None = None) -> StreamingQuery:
-    """Start the stream over the Parquet request files in the folder ``source``.
+    """Start the stream over the Parquet request files at ``source`` (a file or a folder).
 
     ``file_pattern`` restricts the files read (a glob on the file name).
 
@@ -54,7 +57,13 @@ def run_assessment_stream(spark: SparkSession, source: str, users: DataFrame, bu
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # The ids seen so far grow with the stream, so they are kept on disk rather than in the heap.
+    usual = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, usual)
 
 
 def read_results(spark: SparkSession, out_dir: str) -> DataFrame:

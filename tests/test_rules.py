@@ -13,12 +13,13 @@ SCHEMA = ("id long, age_years int, height int, weight double, ap_hi int, ap_lo i
           "cholesterol int, gluc int, smoke int, alco int, active int, bmi double, "
           "bp_category string")
 
-LOW = dict(age_years=25, height=175, weight=65.0, ap_hi=110, ap_lo=70, cholesterol=1, gluc=1,
-           smoke=0, alco=0, active=1, bmi=21.2, bp_category="Normal")
-MODERATE = dict(age_years=45, height=170, weight=80.0, ap_hi=125, ap_lo=75, cholesterol=2, gluc=1,
-                smoke=0, alco=1, active=0, bmi=27.7, bp_category="Elevated")
-HIGH = dict(age_years=65, height=160, weight=90.0, ap_hi=160, ap_lo=100, cholesterol=3, gluc=3,
-            smoke=1, alco=1, active=0, bmi=35.2, bp_category="Hypertension Stage 2")
+# Made-up patients: no factor at all, several mild ones, and nearly every one.
+LOW = dict(age_years=27, height=182, weight=73.0, ap_hi=114, ap_lo=72, cholesterol=1, gluc=1,
+           smoke=0, alco=0, active=1, bmi=22.0, bp_category="Normal")
+MODERATE = dict(age_years=52, height=164, weight=74.0, ap_hi=127, ap_lo=78, cholesterol=2, gluc=1,
+                smoke=0, alco=1, active=0, bmi=27.5, bp_category="Elevated")
+HIGH = dict(age_years=71, height=158, weight=84.0, ap_hi=168, ap_lo=104, cholesterol=3, gluc=3,
+            smoke=1, alco=1, active=0, bmi=33.6, bp_category="Hypertension Stage 2")
 
 # Changes to the low case, with the factor count and tier they must give.
 BOUNDARIES = [

@@ -8,6 +8,7 @@ single-task window over raw rows.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -304,3 +305,38 @@ def compare_models(df: DataFrame, label: str, scores: list[str], cut: float = 0.
         F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
                   for m in names])).alias("x")).select("model", "display_name", "x.metric",
                                                        "x.value")
+
+
+def calibration_curve(df: DataFrame, label: str, score: str, bins: int = 10) -> DataFrame:
+    """Records, positives, mean score and observed rate in each of ``bins`` equal parts of [0, 1].
+
+    A score on a border belongs to the bin above it, and 1 to the last bin.  Empty bins are kept.
+    """
+    s = F.col(score)
+    near = F.floor(s * bins)  # may be off by one where the product is rounded
+    own = near - (s < near / bins).cast("int") + (s >= (near + 1) / bins).cast("int")
+    filled = (df.where(s.isNotNull()).groupBy(F.least(own, F.lit(bins - 1)).cast("int").alias("bin"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("positives"),
+                   F.avg(s).alias("mean_score")))
+    every = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    return every.join(filled, "bin", "left").select(
+        "bin", (F.col("bin") / bins).alias("lower"), ((F.col("bin") + 1) / bins).alias("upper"),
+        F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("positives", F.lit(0)).alias("positives"), "mean_score",
+        (F.col("positives") / F.col("n")).alias("observed_rate"))
+
+
+def threshold_costs(curve: DataFrame, fp_cost: float = 1, fn_cost: float = 5) -> DataFrame:
+    """Expected cost per record at each point of an ROC curve, with the cheapest point marked.
+
+    Costs are compared as exact decimals; the smallest point wins a tie.
+    """
+    alarm, miss = F.lit(Decimal(str(fp_cost))), F.lit(Decimal(str(fn_cost)))
+    # The positives are as many at every point, so they don't matter for the choice.
+    relative = alarm * F.col("fp") - miss * F.col("tp")
+    totals = curve.agg(F.max("fp").alias("negatives"), F.max("tp").alias("positives"),
+                       F.min_by("point", F.struct(relative.alias("cost"), "point")).alias("best")).first()
+    fn = F.lit(totals["positives"]).cast("bigint") - F.col("tp")
+    records = (totals["negatives"] or 0) + (totals["positives"] or 0)
+    return curve.select("point", "threshold", "fp", fn.alias("fn"), F.try_divide(
+        (alarm * F.col("fp") + miss * fn).cast("double"), F.lit(float(records))).alias("expected_cost"),
+        (F.col("point") == F.lit(totals["best"])).alias("best"))

@@ -78,6 +78,17 @@ def catalog_images(files: DataFrame, root_marker: str = "/data/scans/",
     return catalog, skipped
 
 
+def duplicate_images(images: DataFrame, files: DataFrame) -> DataFrame:
+    """Catalogued images whose bytes (by SHA-256) another one has too, and whether copies cross splits or classes."""
+    hashed = images.select("path", "split", "class").join(
+        files.select("path", F.sha2("content", 256).alias("digest")), "path")
+    groups = hashed.groupBy("digest").agg(
+        F.min("path").alias("first_path"), F.count(F.lit(1)).alias("copies"),
+        (F.min("split") != F.max("split")).alias("crosses_split"),
+        (F.min("class") != F.max("class")).alias("crosses_class")).where("copies > 1")
+    return hashed.select("path", "digest").join(groups, "digest").drop("digest")
+
+
 def resize_tensor(data: bytes, size: int) -> list[float]:
     img, _ = png.decode(data)
     rgb = png.to_rgb(img)

@@ -232,3 +232,35 @@ def result_audit(log: DataFrame, distinct_key: str | None = "id") -> DataFrame:
     agrees = F.coalesce((F.col("stored_level") == F.col("computed_level"))
                         & (F.col("stored_count") == F.col("computed_count")), F.lit(False))
     return _one_per_key(out.withColumn("agrees", agrees), distinct_key)
+
+
+def account_activity(users: DataFrame, log: DataFrame, kiosk: str = "frontdesk_kiosk") -> DataFrame:
+    """Number and share of assessments of every account, the first and last time, and the shared one marked."""
+    per_user = log.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.min("created_at").alias("first_at"),
+                                          F.max("created_at").alias("last_at"))
+    total = log.count()
+    n = F.coalesce("n", F.lit(0))
+    return (users.select(F.col("id").alias("user_id"), "username").join(per_user, "user_id", "left")
+            .select("user_id", "username", n.alias("assessments"), F.try_divide(n, F.lit(total)).alias("share"),
+                    "first_at", "last_at", (F.col("username") == kiosk).alias("is_kiosk")))
+
+
+TIER_BOUNDS = {"Low": (None, 0.29), "Moderate": (0.3, 0.69), "High": (0.7, None)}
+
+
+def assessment_trend(log: DataFrame) -> DataFrame:
+    """Assessments per day and tier, with all of the day's assessments and their mean clamped probability."""
+    result = J.parse_object(F.col("prediction_result"))
+    day = log.select(F.to_date("created_at").alias("day"), J.string_field(result, "risk_level").alias("tier"),
+                     J.number_field(result, "probability").alias("p"))
+    clamped = F.col("p")
+    for tier, (low, high) in TIER_BOUNDS.items():
+        forced = F.col("p") if low is None else F.greatest("p", F.lit(low))
+        clamped = F.when(F.col("tier") == tier, forced if high is None else F.least(forced, F.lit(high))).otherwise(clamped)
+    clamped = F.when(F.col("p").isNotNull(), clamped).otherwise(0.0)
+    per_day = day.groupBy("day").agg(
+        F.count(F.lit(1)).alias("day_assessments"), F.avg(clamped).alias("day_probability"),
+        F.array(*[F.struct(F.lit(t).alias("risk_level"), F.count_if(F.col("tier") == t).alias("assessments"))
+                  for t in TIER_BOUNDS]).alias("tiers"))
+    return per_day.select("day", "day_assessments", "day_probability", F.inline("tiers")).select(
+        "day", "risk_level", "assessments", "day_assessments", "day_probability")

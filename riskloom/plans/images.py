@@ -25,3 +25,10 @@ def resize_images(spark: SparkSession, folder: str, size: int = 128) -> DataFram
     files = read_table(spark, folder, "image_files")
     catalog, _ = images.catalog_images(files)
     return images.resize_images(catalog, files, size)
+
+
+def duplicate_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Images stored more than once, and whether copies sit in different splits or classes."""
+    files = read_table(spark, folder, "image_files")
+    catalog, _ = images.catalog_images(files)
+    return images.duplicate_images(catalog, files)

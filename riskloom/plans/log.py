@@ -161,3 +161,15 @@ def unknown_role_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Role changes that name no account (or no account at all)."""
     return accounts.unknown_role_changes(read_table(spark, folder, "users"),
                                          read_table(spark, folder, "role_changes"))
+
+
+def account_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each account uses the service."""
+    once = read_table(spark, folder, "predictions").select("id", "user_id", "created_at").dropDuplicates(["id"])
+    return log.account_activity(read_table(spark, folder, "users"), once)
+
+
+def assessment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Assessments per day and risk tier."""
+    once = read_table(spark, folder, "predictions").select("id", "prediction_result", "created_at")
+    return log.assessment_trend(once.dropDuplicates(["id"]))

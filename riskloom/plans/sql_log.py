@@ -184,3 +184,13 @@ rows AS (
     FROM (VALUES ('Low'), ('Moderate'), ('High')) x(tier), t WHERE total > 0)
 SELECT section, name, value, last_at FROM rows
 """
+
+ACCOUNT_ACTIVITY_SQL = """
+WITH once AS (SELECT DISTINCT ON (id) id, user_id, created_at FROM predictions),
+used AS (SELECT user_id, count(*) AS n, min(created_at) AS first_at, max(created_at) AS last_at
+         FROM once GROUP BY user_id)
+SELECT u.id AS user_id, u.username, coalesce(n, 0) AS assessments,
+       coalesce(n, 0) / nullif((SELECT count(*) FROM once), 0) AS share, first_at, last_at,
+       u.username = 'frontdesk_kiosk' AS is_kiosk
+FROM users u LEFT JOIN used ON used.user_id = u.id
+"""

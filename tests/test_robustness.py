@@ -75,6 +75,11 @@ def test_a_rerun_adds_nothing_to_the_log(spark, small, saved_model, tmp_path, mo
     assert log_rows.select("id").distinct().count() == log_rows.count() > 0
 
 
+def test_stream_reads_a_single_file(spark, small, saved_model, tmp_path):
+    found = assessment.assess_stream(spark, small, str(tmp_path / "work"), saved_model)
+    assert found.count() == assessment.distinct_requests(spark, small).count()
+
+
 def test_stream_reads_a_folder_and_keeps_its_model(spark, small, saved_model, tmp_path, monkeypatch):
     folder = tmp_path / "tables"
     for name in ("score_requests", "users"):

@@ -264,3 +264,31 @@ def assessment_trend(log: DataFrame) -> DataFrame:
                   for t in TIER_BOUNDS]).alias("tiers"))
     return per_day.select("day", "day_assessments", "day_probability", F.inline("tiers")).select(
         "day", "risk_level", "assessments", "day_assessments", "day_probability")
+
+
+def typed_assessments(log: DataFrame, users: DataFrame) -> DataFrame:
+    """Both result formats as one typed row per assessment, with the reason why a row is bad.
+
+    ``status`` is 'null_user', 'unknown_user', 'empty_result', 'empty_request' or 'ok', the
+    first that applies.  Payloads are decoded before repeated deliveries are dropped, so that
+    the shuffle moves typed fields and no JSON text.
+    """
+    p = with_payloads(log)
+    r = F.col("_R")
+    summary = J.try_object_field(r, "input_summary")
+    decoded = p.select(
+        "id", "user_id", "created_at", F.to_date("created_at").alias("day"),
+        (F.schema_of_variant("_R") == "OBJECT<>").alias("_no_result"),
+        (F.schema_of_variant("_D") == "OBJECT<>").alias("_no_request"),
+        F.coalesce(J.string_field(r, "model_type"), J.string_field(r, "model_used")).alias("model_name"),
+        J.whole_number_field(r, "prediction").alias("prediction"),
+        J.number_field(r, "probability").alias("probability"),
+        J.string_field(r, "risk_level").alias("risk_level"),
+        F.coalesce(J.string_field(r, "bp_category"), J.string_field(summary, "bp_category")).alias("bp_category"),
+        F.coalesce(J.whole_number_field(summary, "age"), J.whole_number_field(summary, "age_years")).alias("age_years"))
+    checked = user_key_status(dedupe_log(decoded), users)
+    status = (F.when(F.col("status") != "ok", F.col("status")).when(F.col("_no_result"), "empty_result")
+              .when(F.col("_no_request"), "empty_request").otherwise("ok"))
+    return checked.withColumn("status", status).select(
+        "id", "user_id", "created_at", "day", "status",
+        *[c for c in decoded.columns[4:] if not c.startswith("_")])

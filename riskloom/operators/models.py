@@ -17,10 +17,11 @@ from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import nan_to_null
+from riskloom.functions.columns import clip, nan_to_null
 from riskloom.operators import prepare
 from riskloom.operators.evaluate import roc_auc
 from riskloom.schemas import FEATURES
@@ -208,7 +209,8 @@ class ModelBundle:
 
     ``kind`` is 'pipeline' (an MLlib PipelineModel) or 'boosted' (a
     second-order boosted ensemble).  ``calibration`` optionally maps the
-    probability through a sigmoid {a, b} fitted on held-out scores.
+    probability through a sigmoid {a, b} fitted on held-out scores, and
+    ``isotonic`` through a nondecreasing map.
     """
 
     model: object
@@ -217,10 +219,16 @@ class ModelBundle:
     kind: str = "pipeline"
     name: str = "model"
     calibration: dict | None = None
+    isotonic: IsotonicRegressionModel | None = None
 
     def score(self, df: DataFrame, out: str = "probability") -> DataFrame:
         """Class-1 probability (and ``prediction`` at the threshold) for raw feature rows."""
-        scaled = self.scaler.transform(df)
+        p = F.col(out)
+        return self.score_scaled(self.scaler.transform(df), out).withColumn(
+            "prediction", F.when(p.isNotNull(), (p >= self.threshold).cast("int")))
+
+    def score_scaled(self, scaled: DataFrame, out: str = "probability") -> DataFrame:
+        """Add the class-1 probability to rows that the bundle's scaler has already transformed."""
         if self.kind == "boosted":
             scored = self.model.transform(scaled, out)
         else:
@@ -228,14 +236,18 @@ class ModelBundle:
         if self.calibration:
             a, b = self.calibration["a"], self.calibration["b"]
             scored = scored.withColumn(out, 1.0 / (1.0 + F.exp(-(F.lit(a) * F.col(out) + F.lit(b)))))
-        p = F.col(out)
-        return scored.withColumn("prediction", F.when(p.isNotNull(),
-                                                      (p >= self.threshold).cast("int")))
+        if self.isotonic:
+            mapped = self.isotonic.copy().setFeaturesCol(out).setPredictionCol("_mapped").transform(scored)
+            scored = mapped.withColumn(out, clip(F.col("_mapped"))).drop("_mapped")
+        return scored
 
     def save(self, spark: SparkSession, path: str) -> None:
         meta = {"threshold": self.threshold, "kind": self.kind, "name": self.name,
                 "features": self.scaler.features, "calibration": self.calibration,
-                "scaler": self.scaler.to_json(), "saved_at": time.time()}
+                "scaler": self.scaler.to_json(), "saved_at": time.time(),
+                "isotonic": self.isotonic is not None}
+        if self.isotonic:
+            self.isotonic.write().overwrite().save(f"{path}/isotonic")
         if self.kind == "boosted":
             meta["model"] = self.model.to_json()
         else:
@@ -253,8 +265,9 @@ class ModelBundle:
             model = BoostedTrees.from_json(meta["model"])
         else:
             model = PipelineModel.load(f"{path}/model")
+        isotonic = IsotonicRegressionModel.load(f"{path}/isotonic") if meta.get("isotonic") else None
         return cls(model, scaler, meta["threshold"], meta["kind"], meta["name"],
-                   meta.get("calibration"))
+                   meta.get("calibration"), isotonic)
 
 
 # Variants a serving process looks for in a bundle folder, most preferred first.

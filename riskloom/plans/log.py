@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import display_name
 from riskloom.operators import accounts, log
+from riskloom.session import checkpoint_dir
+from riskloom.sources.files import append_new
 from riskloom.sources.tables import read_table
 
 # Tie order when two models of a run share the best AUC: the project's
@@ -173,3 +175,19 @@ def assessment_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Assessments per day and risk tier."""
     once = read_table(spark, folder, "predictions").select("id", "prediction_result", "created_at")
     return log.assessment_trend(once.dropDuplicates(["id"]))
+
+
+def build_assessment_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One typed row per assessment; the good ones are added to a store divided by day.
+
+    The store is ``output``/store and the bad rows, with their status, are in
+    ``output``/quarantine.  A rerun or a late delivery adds only assessments that the
+    store does not hold yet; the quarantine always shows the latest delivery.
+    """
+    target = output or _fresh(spark, "assessment-store")
+    checkpoint_dir(spark)
+    rows = log.typed_assessments(read_table(spark, folder, "predictions"),
+                                 read_table(spark, folder, "users")).checkpoint()
+    append_new(spark, rows.where("status = 'ok'"), f"{target}/store", "id", divide_by="day")
+    rows.where("status <> 'ok'").write.mode("overwrite").parquet(f"{target}/quarantine")
+    return rows

@@ -27,18 +27,21 @@ def size_partitions(df: DataFrame, rows_per_partition: int = TRAINING_ROWS_PER_P
     return df
 
 
-# JVM learners (MLlib) gain from spreading even modest inputs over the cores.
+# JVM learners (MLlib) gain from spreading even modest inputs over many tasks.
 JVM_MIN_ROWS_PER_PARTITION = 4_000
 JVM_MAX_ROWS_PER_PARTITION = 1_000_000
+JVM_PARTITIONS = 16
 
 
 def spread_for_jvm(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Partitions for MLlib fits: at least one per core (while each keeps a few thousand
-    rows), and never more than a million rows per partition."""
+    """Partitions for MLlib fits: a few thousand to a million rows in each.
+
+    Their number depends on the rows alone, because a forest draws its samples by
+    partition: the same seed then gives the same forest on any cluster.
+    """
     n = df.count()
-    cores = spark.sparkContext.defaultParallelism
     want = max(-(-n // JVM_MAX_ROWS_PER_PARTITION),
-               min(-(-n // JVM_MIN_ROWS_PER_PARTITION), 2 * cores), 1)
+               min(-(-n // JVM_MIN_ROWS_PER_PARTITION), JVM_PARTITIONS), 1)
     have = df.rdd.getNumPartitions()
     if want == have:
         return df

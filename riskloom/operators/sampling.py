@@ -133,7 +133,7 @@ def smote(df: DataFrame, key: str, label: str, features: list[str], k: int = 5,
     ranked = _hash_rank(mins, key, seed)
     bases = ranked.withColumn("copies", F.lit(per) + F.when(F.col("_rank") <= extra, 1)
                               .otherwise(0)).where(F.col("copies") > 0)
-    nn = knn(mins, key, "vec", k, exact=exact, seed=seed, **knn_options)
+    nn = knn(mins, key, "vec", k, exact=exact, seed=seed, queries=bases, **knn_options)
     nbrs = nn.join(mins.select(F.col(key).alias("n"), F.col("vec").alias("nvec")), "n") \
         .groupBy("q").agg(F.array_sort(F.collect_list(F.struct("rank", "nvec"))).alias("nbrs"))
     draws = bases.join(nbrs, bases[key] == nbrs["q"], "left") \

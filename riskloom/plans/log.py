@@ -51,27 +51,10 @@ def _raw_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "predictions")
 
 
-def decode_order(spark: SparkSession, df: DataFrame, key: str) -> tuple[DataFrame, str | None]:
-    """Pick where repeated records are dropped relative to payload decoding.
-
-    With at least as many input splits as cores, decode first and shuffle only
-    the small decoded rows (the plan for large tables).  With fewer splits the
-    de-duplication shuffle comes first, because it also spreads the parsing
-    over every core.
-    """
-    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return df, key
-    return df.dropDuplicates([key]), None
-
-
-def _decodable_log(spark: SparkSession, folder: str) -> tuple[DataFrame, str | None]:
-    return decode_order(spark, _raw_log(spark, folder), "id")
-
-
 def admin_prediction_listing(spark: SparkSession, folder: str) -> DataFrame:
     """All assessments of known accounts with decoded fields, numbered newest first."""
-    raw, key = _decodable_log(spark, folder)
-    out = log.assessment_listing(raw, read_table(spark, folder, "users"), key)
+    raw = _raw_log(spark, folder)
+    out = log.assessment_listing(raw, read_table(spark, folder, "users"))
     return out.select("id", "user_id", "username", "created_at", "prediction", "probability",
                       "risk_level", "age_years", "ap_hi", "ap_lo", "cholesterol",
                       F.col("position").cast("long"))
@@ -79,20 +62,20 @@ def admin_prediction_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_prediction_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's assessments ranked newest first."""
-    raw, key = _decodable_log(spark, folder)
-    return log.user_history(raw, read_table(spark, folder, "users"), key)
+    raw = _raw_log(spark, folder)
+    return log.user_history(raw, read_table(spark, folder, "users"))
 
 
 def statistics_report(spark: SparkSession, folder: str) -> DataFrame:
     """The admin dashboard's population statistics over the log."""
-    raw, key = _decodable_log(spark, folder)
-    return log.statistics_report(raw, key)
+    raw = _raw_log(spark, folder)
+    return log.statistics_report(raw)
 
 
 def stored_result_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stored tier and factor count against a recomputation from the stored request."""
-    raw, key = _decodable_log(spark, folder)
-    return log.result_audit(raw, key)
+    raw = _raw_log(spark, folder)
+    return log.result_audit(raw)
 
 
 def lookup_users_by_name(spark: SparkSession, folder: str) -> DataFrame:

@@ -285,13 +285,19 @@ def shap_tree(spark: SparkSession, folder: str, path: str | None = None) -> Data
     return explain.shap_tree(test, "id", FEATURES, trees, weights)
 
 
+# Weights of the network's probabilities against the class shares, of which one is chosen.
+TRUST = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+
+
 def train_multiclass_kfold(spark: SparkSession, folder: str, k: int = 5, seed: int = 2019,
                            hidden: int = 32) -> DataFrame:
     """Out-of-fold class probabilities of one softmax network per fold over labelled vectors.
 
     Vectors of the most common length with a label are kept; folds keep the
-    class shares; each fold's rows are scored by the network fitted on the
-    other folds.
+    class shares; each fold's rows are scored without them.  One of the other
+    folds decides, by log-loss, how far the network's probabilities are drawn
+    towards the class shares, so that vectors without any signal are not
+    scored worse than by those shares.
     """
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -310,17 +316,27 @@ def train_multiclass_kfold(spark: SparkSession, folder: str, k: int = 5, seed: i
         "vec_id", "label", array_to_vector(F.transform(
             "embedding", lambda v: F.coalesce(F.nanvl(v.cast("double"), F.lit(0.0)), F.lit(0.0))))
         .alias("features"))
-    folded = sampling.stratified_kfold(data, "vec_id", "label", k, seed).cache()
+    folded = materialize(spark, sampling.stratified_kfold(data, "vec_id", "label", k, seed), for_jvm=True)
     parts = []
     for f in range(k):
         mlp = MultilayerPerceptronClassifier(layers=[width, hidden, n_classes], seed=seed,
                                              maxIter=200, featuresCol="features",
                                              labelCol="label")
-        model = mlp.fit(folded.where(F.col("fold") != f).withColumn(
-            "label", F.col("label").cast("double")))
+        checking = (f + 1) % k
+        fit_rows = folded.where(~F.col("fold").isin(f, checking))
+        model = mlp.fit(fit_rows.withColumn("label", F.col("label").cast("double")))
+        counts = {r["label"]: r["count"] for r in folded.where(F.col("fold") != f).groupBy("label").count().collect()}
+        shares = F.array(*[F.lit(counts.get(c, 0) / sum(counts.values())) for c in range(n_classes)])
+
+        def blended(trust: float, shares=shares):
+            return F.zip_with(vector_to_array("probability"), shares, lambda p, s: trust * p + (1 - trust) * s)
+
+        losses = model.transform(folded.where(F.col("fold") == checking)).agg(*[
+            F.avg(-F.log(F.greatest(F.get(blended(t), F.col("label").cast("int")), F.lit(1e-15)))).alias(str(i))
+            for i, t in enumerate(TRUST)]).collect()[0]
+        trust = min(zip([x if x is not None else 0.0 for x in losses], TRUST))[1]
         scored = model.transform(folded.where(F.col("fold") == f))
-        parts.append(scored.select("vec_id", "label", "fold",
-                                   vector_to_array("probability").alias("probs")))
+        parts.append(scored.select("vec_id", "label", "fold", blended(trust).alias("probs")))
     out = sampling.union_splits(*parts)
     m = F.array_max("probs")
     return out.select("vec_id", F.col("label").cast("int"), F.col("fold").cast("int"), "probs",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import calibrate, explain, models, neighbors, sampling
 from riskloom.operators.boosting import fit_newton_boosting
+from riskloom.plans import training
 
 FEATS = ["a", "b", "c"]
 
@@ -135,3 +136,10 @@ def test_bundle_round_trip(spark, tmp_path):
     a = [r["probability"] for r in bundle.score(df).orderBy("id").collect()]
     b = [r["probability"] for r in loaded.score(df).orderBy("id").collect()]
     assert a == b and loaded.threshold == 0.42
+
+
+def test_multiclass_folds_do_no_worse_than_the_most_frequent_label(spark, small):
+    rows = training.train_multiclass_kfold(spark, small).collect()
+    labels = [r.label for r in rows]
+    assert sum(r.label == r.predicted for r in rows) >= max(map(labels.count, set(labels)))
+    assert all(min(r.probs) >= 0 and abs(sum(r.probs) - 1) < 1e-6 for r in rows)

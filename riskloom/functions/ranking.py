@@ -13,6 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import checkpoint_dir
+
 # Number of hash buckets used for hash-ordered ranks: 2**HASH_BUCKET_BITS.
 HASH_BUCKET_BITS = 12
 
@@ -56,6 +58,28 @@ def bucketed_row_number(df: DataFrame, bucket: Column, order: list[Column],
             .drop("_bucket", "_offset"))
 
 
+def sorted_positions(df: DataFrame, order: list[Column], partition_by: list[str] | None = None,
+                     name: str = "position") -> DataFrame:
+    """1-based position along ``order``, within ``partition_by`` if given.
+
+    All rows are sorted once over as many tasks as the data needs.  A task may begin
+    in the middle of a partition, so a hot one, or many rows of one time, spread as
+    long as ``order`` ends with a key.  The sorted rows are checkpointed, because
+    their places follow from where tasks begin.
+    """
+    checkpoint_dir(df.sparkSession)
+    parts = list(partition_by or [])
+    # The number of the task is in the upper bits, the row's place in the task in the lower 33.
+    placed = df.orderBy(*parts, *order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumns({"_task": F.shiftright("_id", 33), "_place": F.col("_id").bitwiseAND((1 << 33) - 1)})
+    earlier = Window.partitionBy(*parts).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy(*parts, "_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+               .select(*parts, "_task", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1)
+                       .alias("_offset")))
+    return (_with_offsets(placed, offsets, parts + ["_task"])
+            .withColumn(name, F.col("_place") + F.col("_offset")).drop("_id", "_task", "_place", "_offset"))
+
+
 def quantile_buckets(df: DataFrame, col: str, buckets: int = 256,
                      out: str = "_bucket") -> DataFrame:
     """Add an ascending bucket index of ``col`` from approximate quantiles.

@@ -3,7 +3,7 @@
 The log is the largest table and its account reference is skewed (one
 shared kiosk account submits a tenth of the rows).  Joins to the accounts
 table therefore go through Spark's adaptive skew handling, per-account
-orderings use bucketed windows that split a hot account across tasks, and
+orderings come from one sort that splits a hot account across tasks, and
 statistics are one grouped scan.
 """
 
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import json as J
-from riskloom.functions.ranking import bucketed_row_number, quantile_buckets
+from riskloom.functions.ranking import sorted_positions
 from riskloom.operators import rules
+from riskloom.session import checkpoint_dir
 
 
 def dedupe_log(log: DataFrame, key: str = "id") -> DataFrame:
@@ -47,20 +48,9 @@ def split_by_user_key(log: DataFrame, users: DataFrame, ok_path: str, rejected_p
 
 
 def newest_first(df: DataFrame, time_col: str, key: str, partition_by: list[str] | None = None,
-                 name: str = "position", buckets: int = 256) -> DataFrame:
-    """Dense 1-based order, latest time first, ties by key ascending (NULL times last).
-
-    Time buckets from approximate quantiles split every account, even a hot
-    one, across many window tasks; bucket offsets keep the numbering exact.
-    """
-    ts = "_ts_num"
-    d = df.withColumn(ts, F.unix_micros(F.col(time_col).cast("timestamp")))
-    d = quantile_buckets(d, ts, buckets, out="_tb")
-    # Descending time: higher buckets first; NULL times form the last bucket.
-    bucket = F.when(F.col("_tb").isNull(), F.lit(buckets + 1)).otherwise(-F.col("_tb"))
-    out = bucketed_row_number(d, bucket, [F.col(ts).desc_nulls_last(), F.col(key).asc()],
-                              partition_by, name)
-    return out.drop(ts, "_tb")
+                 name: str = "position") -> DataFrame:
+    """Dense 1-based order, latest time first, ties by key ascending (NULL times last)."""
+    return sorted_positions(df, [F.col(time_col).desc_nulls_last(), F.col(key).asc()], partition_by, name)
 
 
 def with_payloads(log: DataFrame, result: str = "prediction_result",
@@ -172,12 +162,12 @@ def statistics_report(log: DataFrame, distinct_key: str | None = "id") -> DataFr
                  F.sum(F.when(F.col("tier") == t, F.col("prob"))).alias(f"tsum_{t}")]
     aggs += [F.count_if(c).alias(f"age_{i}") for i, (_, c) in enumerate(band_conds)]
     aggs += [F.count_if(F.col(name)).alias(f"rf_{name}") for name, _ in PREVALENCE]
-    # One scan: a rollup gives per-category rows plus the grand total; packing
-    # its few rows into one array keeps a single consumer (an empty log still
-    # yields one packed row, so totals/total = 0 survives).
-    rolled = row.rollup("bp").agg(*aggs, F.grouping("bp").alias("_g"))
-    packed = rolled.agg(F.collect_list(F.struct(*rolled.columns)).alias("rows"))
-    tot = F.try_element_at(F.filter("rows", lambda r: r["_g"] == 1), F.lit(1))
+    # One scan gives a row per category and the grand total.
+    checkpoint_dir(log.sparkSession)
+    rolled = row.rollup("bp").agg(*aggs, F.grouping("bp").alias("_g")).checkpoint()
+    # An empty log has no grand total; the aggregate makes it a row of NULLs.
+    totals = rolled.where("_g = 1").agg(F.first(F.struct(*rolled.columns)).alias("tot"))
+    tot = F.col("tot")
     total = F.coalesce(tot["total"], F.lit(0)).cast("double")
 
     def entry(section: str, name: str, value, last=None):
@@ -197,15 +187,12 @@ def statistics_report(log: DataFrame, distinct_key: str | None = "id") -> DataFr
     entries.append(entry("average_probability", "overall", F.try_divide(tot["prob_sum"], total)))
     entries += [entry("average_probability", t, F.try_divide(tot[f"tsum_{t}"], tot[f"tier_{t}"]))
                 for t in rules.TIERS]
-    cats = F.transform(F.filter("rows", lambda r: r["_g"] == 0), lambda r: F.struct(
-        F.lit("bp_category").alias("section"), r["bp"].alias("name"),
-        r["total"].cast("double").alias("value"),
-        F.lit(None).cast("timestamp_ntz").alias("last_at")))
-    out = packed.select(total.alias("_total"),
-                        F.explode(F.concat(F.array(*entries), cats)).alias("e"))
-    out = out.select("_total", "e.*")
+    out = totals.select(total.alias("_total"), F.inline(F.array(*entries)))
     keep = (F.col("_total") > 0) | ((F.col("section") == "totals") & (F.col("name") == "total"))
-    return out.where(keep).drop("_total")
+    categories = rolled.where("_g = 0").select(
+        F.lit("bp_category").alias("section"), F.col("bp").alias("name"), F.col("total").cast("double").alias("value"),
+        F.lit(None).cast("timestamp_ntz").alias("last_at"))
+    return out.where(keep).drop("_total").union(categories)
 
 
 # ------------------------------------------------------------------- audit

@@ -207,10 +207,11 @@ def grid(**axes) -> list[dict]:
 class ModelBundle:
     """A fitted model with everything scoring needs: scaler, feature order, threshold.
 
-    ``kind`` is 'pipeline' (an MLlib PipelineModel) or 'boosted' (a
-    second-order boosted ensemble).  ``calibration`` optionally maps the
-    probability through a sigmoid {a, b} fitted on held-out scores, and
-    ``isotonic`` through a nondecreasing map.
+    ``kind`` is 'pipeline' (an MLlib PipelineModel), 'boosted' (a
+    second-order boosted ensemble) or 'ensemble' (a list of bundles with the
+    same scaler, whose probabilities are averaged).  ``calibration`` optionally
+    maps the probability through a sigmoid {a, b} fitted on held-out scores,
+    and ``isotonic`` through a nondecreasing map.
     """
 
     model: object
@@ -231,6 +232,11 @@ class ModelBundle:
         """Add the class-1 probability to rows that the bundle's scaler has already transformed."""
         if self.kind == "boosted":
             scored = self.model.transform(scaled, out)
+        elif self.kind == "ensemble":
+            scored, columns = scaled, [f"{out}_{i}" for i in range(len(self.model))]
+            for column, member in zip(columns, self.model):
+                scored = member.score_scaled(scored, column)
+            scored = scored.withColumn(out, sum(F.col(c) for c in columns) / len(columns)).drop(*columns)
         else:
             scored = class1_probability(self.model, scaled, out)
         if self.calibration:
@@ -250,6 +256,10 @@ class ModelBundle:
             self.isotonic.write().overwrite().save(f"{path}/isotonic")
         if self.kind == "boosted":
             meta["model"] = self.model.to_json()
+        elif self.kind == "ensemble":
+            meta["members"] = len(self.model)
+            for i, member in enumerate(self.model):
+                member.save(spark, f"{path}/members/{i}")
         else:
             self.model.write().overwrite().save(f"{path}/model")
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
@@ -263,6 +273,8 @@ class ModelBundle:
         if meta["kind"] == "boosted":
             from riskloom.operators.boosting import BoostedTrees
             model = BoostedTrees.from_json(meta["model"])
+        elif meta["kind"] == "ensemble":
+            model = [cls.load(spark, f"{path}/members/{i}") for i in range(meta["members"])]
         else:
             model = PipelineModel.load(f"{path}/model")
         isotonic = IsotonicRegressionModel.load(f"{path}/isotonic") if meta.get("isotonic") else None

@@ -54,8 +54,8 @@ def test_a_single_candidate_is_cross_validated_too(spark):
         def score(self, fitted, df, out="score"):
             return df
 
-    best, tried = selection.tune(Fixed("fixed", [{"C": 1}]), df, 4)
-    assert best == {"C": 1} and 0 <= tried[0]["mean_auc"] <= 1
+    tuned = selection.tune(Fixed("fixed", [{"C": 1}]), df, 4)
+    assert tuned.params == {"C": 1} and 0 <= tuned.mean_aucs[0] <= 1 and len(tuned.fold_models) == 4
 
 
 @pytest.fixture(scope="module")

@@ -1,37 +1,35 @@
 """Score documents with a weighted backoff automaton learnt from the corpus.
 
-States are words that make up at least a given share of the training tokens (so
-their number is bounded by the share, however large the corpus), the end of a
-document, and a root.  A word pair seen in training has an arc with its smoothed
-log-probability; every other word takes the failure arc to the root, which adds
+Every word seen in training is a state, and so are the end of a document and a
+root.  Every word pair seen in training has an arc with its smoothed
+log-probability; any other word takes the failure arc to the root, which adds
 the state's backoff weight to the word's own log-probability.  One pass from left
 to right carries the state along and adds the weights up.
 
 Pair and word counts grow with the corpus and never gather in one place.  Texts
-are coded once, in blocks of a few megabytes.  Each block then asks for the counts
-of its own distinct words and for the arcs of its own distinct pairs, by sums over all blocks that
-have them, and walks through that slice of the automaton.
+are coded once, in blocks of a few megabytes.  Each block sends its distinct pairs
+and words, cut into parts by ranges of their hashes; what all blocks sent for a part
+is summed there, and each block gets the totals of its own pairs and words back.
+With these it walks through its slice of the automaton.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.text import blocks, lower_table, split_words, sums_by_text
 from riskloom.session import scratch_path
 from riskloom.sources.tables import read_table
 
-# Least share of the training tokens of a word that is a state: 20,000 states at most.
-STATE_SHARE = 5e-5
 # Added to the count of each word, and of one unknown word.
 ADDED = 0.1
 # Taken off the count of each seen pair and given to the failure arc.
@@ -39,139 +37,175 @@ DISCOUNT = 0.75
 # One in so many documents is held out, by a checksum of its key.
 HELD_OUT = 10
 
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 6_000_000
 _LOWER = lower_table()
 # Stands for the end of a document; no word contains white space.
-_END = xxhash.xxh64_intdigest("\n") - (1 << 63)
+_END = xxhash.xxh64_intdigest("\n")
+# Odd, so that the hash of a pair depends on the order of its words.
+_FIRST = np.uint64(0x9E3779B97F4A7C15)
 
-CODED = ("block bigint, keys array<bigint>, held array<boolean>, starts array<bigint>, codes binary, "
-         "words array<bigint>, counts array<bigint>")
+CODED = "block bigint, keys array<bigint>, held array<boolean>, starts array<bigint>, codes binary, words array<bigint>"
+# Hashes of a block in one part, in order, with one or two counts each.
+SENT = "part bigint, block bigint, hashes binary, counts binary"
+# Sums over all blocks in the same order, and which hashes this block is the first to have seen in training.
+SUMMED = "part bigint, block bigint, totals binary, first binary, n_first bigint, n_own bigint"
 
 
-def _planes(codes: np.ndarray) -> bytes:
-    """Codes with all lowest bytes first, then all second ones, and so on; this compresses well."""
-    return np.ascontiguousarray(codes.view(np.uint8).reshape(-1, 4).T).tobytes()
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers with all lowest bytes first, then all second ones, and so on; this compresses well."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
 
 
-def _from_planes(data: pa.Buffer) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+def _from_planes(data: pa.Buffer, kind: type | np.dtype) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes as the largest needs; the first byte tells how many."""
+    kind = np.min_scalar_type(int(counts.max()))
+    return bytes([kind.itemsize]) + _planes(np.ascontiguousarray(counts, kind).ravel())
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    return _from_planes(data[1:], np.dtype(f"u{data[0]}")).astype(np.int64)
 
 
 def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block: texts as codes, the distinct words as 64-bit hashes with their training counts."""
+    """One row per block: texts as codes, and the distinct words as 64-bit hashes, the end last."""
     first = TaskContext.get().partitionId() << 32
     for number, block in enumerate(blocks(batches, "text", BLOCK_BYTES)):
         split = split_words(block.column("text"), _LOWER)
         spelled = split.vocabulary.to_pylist()
         words = np.fromiter(map(xxhash.xxh64_intdigest, spelled), np.uint64, len(spelled))
-        words = np.append((words ^ np.uint64(1 << 63)).view(np.int64), _END)
+        words = np.append(words, np.uint64(_END)).view(np.int64)
         codes = np.insert(split.codes, split.starts[1:], len(spelled)).astype(np.int32)
         starts = split.starts + np.arange(len(split.starts))
-        held = block.column("held").to_numpy(zero_copy_only=False)
-        training = codes[np.repeat(~held, np.diff(starts))]
         row = [pa.array([first + number]), *[pa.ListArray.from_arrays([0, len(x)], x) for x in (
-            block.column("key"), pa.array(held), pa.array(starts))], pa.array([_planes(codes)], pa.binary()),
-            *[pa.ListArray.from_arrays([0, len(x)], pa.array(x)) for x in (
-                words, np.bincount(training, minlength=len(words)))]]
-        yield pa.RecordBatch.from_arrays(row, ["block", "keys", "held", "starts", "codes", "words", "counts"])
-
-
-@dataclass
-class States:
-    """Frequent words, sorted by hash, with their counts and backoff weights; sums over all words."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    distinct: int
-    backoff: np.ndarray | None = None
-
-    def of(self, words: np.ndarray) -> np.ndarray:
-        """State of each word, or -1 for the root."""
-        if not len(self.words):
-            return np.full(len(words), -1, np.int32)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1).astype(np.int32)
-        return np.where(self.words[at] == words, at, np.int32(-1))
-
-    def log_word(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + ADDED) / (self.tokens + ADDED * (self.distinct + 1)))
-
-
-def _token_states(codes: np.ndarray, starts: np.ndarray, words: np.ndarray,
-                  states: States) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """State in which each token is read; tokens that lead from state to state, and their pairs."""
-    after = states.of(words)[codes]
-    end = states.of(np.array([_END]))[0]
-    before = np.append(end, after[:-1])
-    before[starts[:-1]] = end
-    at = np.flatnonzero((before >= 0) & (after >= 0))
-    return before, at, before[at].astype(np.int64) * len(states.words) + after[at]
+            block.column("key"), block.column("held"), pa.array(starts))], pa.array([_planes(codes)], pa.binary()),
+            pa.ListArray.from_arrays([0, len(words)], pa.array(words))]
+        yield pa.RecordBatch.from_arrays(row, ["block", "keys", "held", "starts", "codes", "words"])
+
+
+class Block:
+    """Coded texts with the distinct pairs of neighbouring words; each text is read from the end state."""
+
+    def __init__(self, codes: np.ndarray, starts: np.ndarray, held: np.ndarray, words: np.ndarray):
+        self.codes, self.starts, self.held, self.words = codes, starts, held, words
+        self.before = np.append(np.int32(0), codes[:-1])
+        self.before[starts[:-1]] = len(words) - 1
+        pairs, self.place = np.unique(self.before.astype(np.int64) * len(words) + codes, return_inverse=True)
+        self.context, after = np.divmod(pairs, len(words))
+        self.pairs = words[self.context] * _FIRST + words[after]
+
+    @classmethod
+    def of(cls, row: pa.RecordBatch | pa.Table, i: int) -> Block:
+        starts, held, words = (row.column(c)[i].values.to_numpy(zero_copy_only=False)
+                               for c in ("starts", "held", "words"))
+        return cls(_from_planes(row.column("codes")[i].as_buffer(), np.int32), starts, held, words.view(np.uint64))
+
+    def training(self, values: np.ndarray, size: int) -> np.ndarray:
+        """How often each value below ``size``, one per token, occurs in the training texts."""
+        return np.bincount(values[np.repeat(~self.held, np.diff(self.starts))], minlength=size)
+
+
+def _send(block: int, parts: int, hashes: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+    """Distinct hashes with their counts, one row for each part that has any."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    begins = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    rows = [slice(*x) for x in zip(begins, np.append(begins[1:], len(part)))]
+    sorted_counts = [c[order] for c in counts]
+    return pa.RecordBatch.from_arrays([
+        pa.array(part[begins].astype(np.int64)), pa.array(np.full(len(rows), block)),
+        pa.array([_planes(np.diff(hashes[r], prepend=np.uint64(0))) for r in rows], pa.binary()),
+        pa.array([_packed(np.concatenate([c[r] for c in sorted_counts])) for r in rows], pa.binary())],
+        ["part", "block", "hashes", "counts"])
+
+
+def _sum(sent: pa.Table) -> pa.Table:
+    """Totals of one part over all blocks, for each block in the order in which it sent its hashes."""
+    hashes = [np.cumsum(_from_planes(x.as_buffer(), np.uint64), dtype=np.uint64) for x in sent.column("hashes")]
+    counts = [_unpacked(x.as_buffer()).reshape(-1, len(h)) for x, h in zip(sent.column("counts"), hashes)]
+    ends = np.cumsum([len(h) for h in hashes])
+    distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
+    own = np.concatenate(counts, axis=1)
+    totals = np.zeros((len(own), len(distinct)), np.int64)
+    for total, count in zip(totals, own):
+        np.add.at(total, place, count)
+    seen = np.flatnonzero(own[0])
+    first = np.zeros(len(place), bool)
+    first[seen[np.unique(place[seen], return_index=True)[1]]] = True
+    rows = [slice(*x) for x in zip(np.append(0, ends[:-1]), ends)]
+    return pa.table([
+        sent.column("part"), sent.column("block"),
+        pa.array([_packed(totals[:, place[r]]) for r in rows], pa.binary()),
+        pa.array([np.packbits(first[r]).tobytes() for r in rows], pa.binary()),
+        pa.array([int(first[r].sum()) for r in rows]), pa.array([int(own[0, r].sum()) for r in rows])],
+        ["part", "block", "totals", "first", "n_first", "n_own"])
+
+
+def _received(summed: pa.Table, hashes: np.ndarray, counts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Totals, one row for each of the ``counts``, and first marks of a block's hashes, in the block's own order."""
+    summed = summed.sort_by("part")
+    totals = [_unpacked(x.as_buffer()).reshape(counts, -1) for x in summed.column("totals")]
+    first = [np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=t.shape[1])
+             for x, t in zip(summed.column("first"), totals)]
+    order = np.argsort(hashes)
+    out = np.empty((counts, len(hashes)), np.int64), np.empty(len(hashes), np.uint8)
+    out[0][:, order], out[1][order] = np.concatenate(totals, axis=1), np.concatenate(first)
+    return out
+
+
+def _pair_sender(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                b = Block.of(batch, i)
+                yield _send(batch.column("block")[i].as_py(), parts, b.pairs, b.training(b.place, len(b.pairs)))
+    return send
 
 
-def _block(row: pa.RecordBatch | pa.Table, i: int = 0) -> dict[str, np.ndarray]:
-    block = {c: row.column(c)[i].values.to_numpy(zero_copy_only=False)
-             for c in ("held", "starts", "words") if c in row.schema.names}
-    return block | {"codes": _from_planes(row.column("codes")[i].as_buffer())}
+def _word_sender(parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def send(coded: pa.Table, pairs: pa.Table) -> pa.Table:
+        """Words with their counts, and with the successors that no earlier block has reported."""
+        b = Block.of(coded, 0)
+        _, first = _received(pairs, b.pairs, 1)
+        successors = np.bincount(b.context[first == 1], minlength=len(b.words))
+        return pa.Table.from_batches([_send(coded.column("block")[0].as_py(), parts, b.words,
+                                            b.training(b.codes, len(b.words)), successors)])
+    return send
 
 
-def _pair_counter(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Distinct pairs of each block and how often they occur in its training documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                b = _block(batch, i)
-                _, at, pairs = _token_states(b["codes"], b["starts"], b["words"], shared.value)
-                distinct, place = np.unique(pairs, return_inverse=True)
-                training = np.repeat(~b["held"], np.diff(b["starts"]))[at]
-                counts = np.bincount(place[training], minlength=len(distinct))
-                block = np.full(len(distinct), batch.column("block")[i].as_py())
-                yield pa.RecordBatch.from_arrays([*map(pa.array, (block, distinct, counts))], ["block", "at", "n"])
-    return count
-
-
-def _walk(b: dict[str, np.ndarray], counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray,
-          states: States) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of each token by itself, and along the automaton (``pairs`` sorted)."""
-    before, at, pair = _token_states(b["codes"], b["starts"], b["words"], states)
-    alone = states.log_word(counts)[b["codes"]]
-    along = alone + np.append(states.backoff, 0.0)[before]  # the root, -1, has no failure arc
-    if len(pairs):
-        known = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
-        real = pairs[known] == pair
-        arc = at[real]
-        seen = (pair_counts[known[real]] - DISCOUNT) / states.counts[before[arc]]
-        along[arc] = np.log10(seen + 10.0 ** along[arc])
-    return alone, along
+def _walk(b: Block, counts: np.ndarray, successors: np.ndarray, pair_counts: np.ndarray, tokens: int,
+          distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of each token by itself, and along the automaton."""
+    word = (counts + ADDED) / (tokens + ADDED * (distinct + 1))
+    # An unseen word has no arcs, so all of its mass goes to the root.
+    backoff = np.where(counts > 0, DISCOUNT * successors / np.maximum(counts, 1), 1.0)
+    seen = np.maximum(pair_counts - DISCOUNT, 0) / np.maximum(counts, 1)[b.context]
+    return np.log10(word)[b.codes], np.log10(seen[b.place] + backoff[b.before] * word[b.codes])
 
 
 SCORES = ("key bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
 
 
-def _scorer(shared: Broadcast) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    schema = pa.schema([("key", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-                        ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-
-    def score(coded: pa.Table, found: pa.Table) -> pa.Table:
-        """``found`` has the counts of a block's words, by code, and of its pairs."""
-        arc = found.column("arc").to_numpy()
-        at, n = found.column("at").to_numpy(), found.column("n").to_numpy()
-        order = np.argsort(at[arc])
-        tables = [schema.empty_table()]
-        for i in range(coded.num_rows):
-            b = _block(coded, i)
-            counts = np.zeros(len(b["words"]))
-            counts[at[~arc]] = n[~arc]
-            alone, along = _walk(b, counts, at[arc][order], n[arc][order], shared.value)
-            known = (counts > 0).astype(np.int64)[b["codes"]]
-            tables.append(pa.table([
-                coded.column("keys")[i].values, pa.array(b["held"]), pa.array(np.diff(b["starts"])),
-                *[pa.array(sums_by_text(x, b["starts"])) for x in (known, alone, along)]], schema=schema))
-        return pa.concat_tables(tables)
+def _scorer(tokens: int, distinct: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def score(coded: pa.Table, summed: pa.Table) -> pa.Table:
+        b = Block.of(coded, 0)
+        is_pair = summed.column("is_pair")
+        (pair_counts,), _ = _received(summed.filter(is_pair), b.pairs, 1)
+        (counts, successors), _ = _received(summed.filter(pc.invert(is_pair)), b.words, 2)
+        alone, along = _walk(b, counts, successors, pair_counts, tokens, distinct)
+        known = (counts > 0).astype(np.int64)[b.codes]
+        return pa.table([coded.column("keys")[0].values, pa.array(b.held), pa.array(np.diff(b.starts)),
+                         *[pa.array(sums_by_text(x, b.starts)) for x in (known, alone, along)]],
+                        ["key", "held_out", "n_tokens", "n_known", "base_score", "score"])
     return score
 
 
-def score_documents(df: DataFrame, text: str = "text", key: str = "doc_id", held_out: int = HELD_OUT,
-                    state_share: float = STATE_SHARE) -> DataFrame:
+def score_documents(df: DataFrame, text: str = "text", key: str = "doc_id", held_out: int = HELD_OUT) -> DataFrame:
     """Log-probability (base 10) of every text, words lower-cased and an end after each document.
 
     Returns ``key``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
@@ -190,36 +224,17 @@ def score_documents(df: DataFrame, text: str = "text", key: str = "doc_id", held
     checksum = F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")))
     coded = written(df.select(F.col(key).cast("bigint").alias("key"), (checksum % held_out == 0).alias("held"),
                               F.col(text).cast("string").alias("text")).mapInArrow(_code, CODED), "coded")
+    parts = max(1, coded.count())  # so a part is about as large as a block
+    texts = coded.drop("keys")
+
+    pairs = written(texts.mapInArrow(_pair_sender(parts), SENT).groupBy("part").applyInArrow(_sum, SUMMED), "pairs")
+    sent = texts.groupBy("block").cogroup(pairs.select("part", "block", "totals", "first").groupBy("block"))
+    words = written(sent.applyInArrow(_word_sender(parts), SENT).groupBy("part").applyInArrow(_sum, SUMMED), "words")
+    tokens, distinct = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_own", "n_first")]).first()
 
-    def summed(counts: DataFrame, by: str) -> DataFrame:
-        """Each block's rows with the sum over all blocks, and one row of each ``by`` marked; seen ones only."""
-        same = Window.partitionBy(by)
-        return (counts.withColumn("total", F.sum("n").over(same))
-                .withColumn("one", F.row_number().over(same.orderBy(by)) == 1).where("total > 0").drop("n"))
-
-    listed = coded.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
-        "block", F.col("at").cast("bigint").alias("at"), F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    words = written(summed(listed, "word"), "words")
-    distinct = words.where("one")
-    tokens, n_distinct = distinct.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("total")).first()
-    frequent = distinct.where(F.col("total") >= state_share * tokens).select("word", "total").orderBy("word").collect()
-    states = States(np.array([r["word"] for r in frequent], np.int64),
-                    np.array([r["total"] for r in frequent], np.float64), tokens, n_distinct)
-
-    counter = _pair_counter(spark.sparkContext.broadcast(states))
-    pairs = written(summed(coded.select("block", "held", "starts", "words", "codes")
-                           .mapInArrow(counter, "block bigint, at bigint, n bigint"), "at"), "pairs")
-    kept = pairs.where("one").groupBy(F.expr(f"at div {max(1, len(frequent))}").alias("state")).agg(
-        F.sum(F.col("total") - DISCOUNT).alias("n")).collect()
-    mass = np.zeros(len(frequent))
-    mass[[r["state"] for r in kept]] = [r["n"] for r in kept]
-    backoff = np.log10(1 - mass / np.maximum(states.counts, 1))
-
-    found = words.select("block", F.lit(False).alias("arc"), "at", F.col("total").alias("n")).union(
-        pairs.select("block", F.lit(True).alias("arc"), "at", F.col("total").alias("n")))
-    scorer = _scorer(spark.sparkContext.broadcast(replace(states, backoff=backoff)))
-    texts = spark.read.schema(CODED).parquet(f"{folder}/coded").drop("counts")
-    scored = (texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(scorer, SCORES))
+    summed = [x.select("part", "block", "totals", "first", F.lit(x is pairs).alias("is_pair")) for x in (pairs, words)]
+    scored = coded.groupBy("block").cogroup(summed[0].union(summed[1]).groupBy("block")).applyInArrow(
+        _scorer(tokens, distinct), SCORES)
     return scored.select(F.col("key").alias(key), "held_out", "n_tokens", "n_known",
                          F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 

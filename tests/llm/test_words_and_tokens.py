@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -194,14 +195,37 @@ def test_language_model_sums_and_learns(documents, odd_texts):
 
 def test_probabilities_after_a_state_add_up_to_one():
     """Over all known words and the unknown one, behind a word with successors seen in training."""
-    counts = np.array([6.0, 3.0, 1.0])
-    states = language_model.States(np.array([10, 20, 30]), counts, 10, 3)
-    pairs, seen = np.array([1, 2]), np.array([3.0, 2.0])  # word 0 before words 1 and 2
-    backoff = np.log10(1 - np.array([(seen - language_model.DISCOUNT).sum(), 0, 0]) / counts)
-    states = language_model.replace(states, backoff=backoff)
+    counts, successors = np.array([6, 3, 1, 0]), np.array([2, 1, 1, 0])
+    seen = {(0, 1): 3, (0, 2): 3}  # word 0 before words 1 and 2
     total = 0
     for word in range(4):
-        block = {"codes": np.array([0, word]), "starts": np.array([0, 2]), "words": np.array([10, 20, 30, 40])}
-        _, along = language_model._walk(block, np.append(counts, 0), pairs, seen, states)
+        block = language_model.Block(np.array([0, word], np.int32), np.array([0, 2]), np.array([False]),
+                                     np.array([10, 20, 30, 40], np.uint64))
+        pair_counts = np.array([seen.get((int(c), word), 0) if c == 0 else 0 for c in block.context])
+        _, along = language_model._walk(block, counts, successors, pair_counts, 10, 3)
         total += 10 ** along[1]
     assert total == pytest.approx(1)
+
+
+def test_every_seen_pair_counts_however_rare_its_words(documents):
+    """Scores equal those of a plain model of all pairs, in a corpus where most words are rare."""
+    draw = random.Random(2)
+    texts = ["filler " * 60_000] + [" ".join(f"w{int(draw.paretovariate(0.5)) % 900}" for _ in range(30))
+                                    for _ in range(200)]
+    rows = language_model.score_documents(documents(texts).repartition(5)).orderBy("doc_id").collect()
+    lines = [[None, *words(t), None] for t in texts]
+    pairs = Counter(p for r, own in zip(rows, lines) if not r.held_out for p in zip(own, own[1:]))
+    before, after = Counter(), Counter()
+    for (a, b), n in pairs.items():
+        before[a] += n
+        after[b] += n
+    successors = Counter(a for a, _ in pairs)
+    tokens = sum(after.values())
+
+    def probability(a, b):
+        alone = (after[b] + 0.1) / (tokens + 0.1 * (len(after) + 1))
+        return (max(pairs[a, b] - 0.75, 0) + 0.75 * successors[a] * alone) / before[a] if before[a] else alone
+
+    assert {r.held_out for r in rows} == {True, False}
+    for row, own in zip(rows, lines):
+        assert row.score == pytest.approx(sum(np.log10(probability(a, b)) for a, b in zip(own, own[1:])))

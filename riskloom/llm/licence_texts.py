@@ -1,5 +1,7 @@
 """Known licence texts and the notices by which works refer to a licence."""
 
+from importlib.resources import files
+
 WARRANTY_MIT = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
 INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
 NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR
@@ -55,6 +57,66 @@ LICENCES = {
                      for title in ("", "BSD 3-Clause License\n\n")],
 }
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def _from_file(text: str) -> list[str]:
+    """A licence as published, and without the advice on its use that follows the terms."""
+    terms, end, _ = text.partition(END_OF_TERMS)
+    return [text, terms, terms + end] if end else [text]
+
+
+LICENCES |= {file.name.removesuffix(".txt"): _from_file(file.read_text("utf-8"))
+             for file in (files("riskloom.llm") / "licence_files").iterdir() if file.name.endswith(".txt")}
+
+# Headers of source files: the paragraph that names the licence, and those that may follow it.
+APACHE = """the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at"""
+APACHE_URL = "http://www.apache.org/licenses/LICENSE-2.0"
+APACHE_REST = """Unless required by applicable law or agreed to in writing, software distributed under the License is
+distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the
+License for the specific language governing permissions and limitations under the License."""
+APACHE_FOUNDATION = """Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.
+See the NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF
+licenses this file to you under """
+
+
+def _gnu_headers(name: str, version: str) -> list[str]:
+    headers = []
+    for work in ("program", "library", "file"):
+        grant = (f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} "
+                 "Public License as published by the Free Software Foundation; ")
+        rest = (f"\n\nThis {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
+                "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU "
+                f"{name} Public License for more details.")
+        copy = f"\n\nYou should have received a copy of the GNU {name} Public License along with this {work}; if not, "
+        for terms in (f"either version {version} of the License, or (at your option) any later version.",
+                      f"version {version} of the License.", f"version {version}."):
+            headers += [grant + terms + more for more in (
+                "", rest, f"{rest}{copy}see <http://www.gnu.org/licenses/>.",
+                f"{rest}{copy}write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, "
+                "MA 02110-1301 USA")]
+    return headers
+
+
+HEADERS = {
+    "Apache-2.0": ['Licensed under the Apache License, Version 2.0 (the "License");',
+                   *[f"{start}{APACHE}{more}" for start in ("Licensed under ", APACHE_FOUNDATION)
+                     for more in ("", f" {APACHE_URL}", f" {APACHE_URL} {APACHE_REST}")]],
+    "GPL-2.0": _gnu_headers("General", "2"),
+    "GPL-3.0": _gnu_headers("General", "3"),
+    "LGPL-2.0": _gnu_headers("Library General", "2"),
+    "LGPL-2.1": _gnu_headers("Lesser General", "2.1"),
+    "LGPL-3.0": _gnu_headers("Lesser General", "3"),
+    "AGPL-3.0": _gnu_headers("Affero General", "3"),
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
+    "CC0-1.0": ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+                "rights to this software to the public domain worldwide. This software is distributed without any "
+                "warranty." + more for more in ("", " You should have received a copy of the CC0 Public Domain Dedication "
+                "along with this software. If not, see <http://creativecommons.org/publicdomain/zero/1.0/>.")],
+}
+
 # Names that follow "licensed under (the)" and the like, by SPDX identifier.
 NAMES = {
     "MIT": ["MIT License", "MIT"],

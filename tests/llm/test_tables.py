@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -139,6 +140,30 @@ def test_licences_whatever_their_spelling(documents, odd_texts):
     assert licences.find_licences(documents([])).collect() == []
 
 
+def test_whole_licence_files_and_headers(documents):
+    """Every shipped text is known however its paragraphs are wrapped, and a header within a source file."""
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    wrapped = ["\n\n".join(textwrap.fill(p, 50) for p in re.split(r"\n\s*\n", LICENCES[n][-1])) for n in names[:1] + names[5:]]
+    apache = """# Copyright 2020 A. Writer
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     https://www.apache.org/licenses/LICENSE-2.0
+
+import os"""
+    gnu = """/* This program is free software: you can redistribute it and/or modify it
+ * under the terms of the GNU Affero General Public License as published by the Free
+ * Software Foundation, either version 3 of the License, or (at your option) any later version.
+ */
+int main;"""
+    texts = [LICENCES[n][0] for n in names] + wrapped + [apache, gnu]
+    rows = licences.find_licences(documents(texts)).orderBy("doc_id").collect()
+    assert [r.license_id for r in rows] == [*names, "Apache-2.0", "MPL-2.0", "CC0-1.0", None, None]
+    assert [r.notices for r in rows[-2:]] == [["Apache-2.0"], ["AGPL-3.0"]]
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, documents, odd_texts, small):
     folder = small
     draw = random.Random(12)

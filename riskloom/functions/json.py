@@ -30,6 +30,12 @@ def parse_object(text: Column | str) -> Column:
     return F.when(F.schema_of_variant(v).startswith("OBJECT<"), v)
 
 
+def parse_filled_object(text: Column | str) -> Column:
+    """The payload as a VARIANT when it is a JSON object with at least one key, else NULL."""
+    v = parse_object(text)
+    return F.when(F.schema_of_variant(v) != "OBJECT<>", v)
+
+
 def parse_object_or_empty(text: Column | str) -> Column:
     """The payload as a VARIANT object; anything else becomes ``{}``."""
     return F.coalesce(parse_object(text), F.parse_json(F.lit("{}")))

@@ -69,7 +69,7 @@ def _num(k: str) -> str:
 _BP_PRESENT = f"({_t('bp_category')} IS NOT NULL AND {_t('bp_category')} <> 'NULL')"
 _BP_CODE = (f"CASE WHEN {_BP_PRESENT} THEN coalesce(CASE {_s('bp_category')} "
             "WHEN 'Normal' THEN 0.0 WHEN 'Elevated' THEN 1.0 WHEN 'Hypertension Stage 1' THEN 2.0 "
-            "WHEN 'Hypertension Stage 2' THEN 3.0 END, 0.0) END")
+            "WHEN 'Hypertension Stage 2' THEN 3.0 WHEN 'Hypertensive Crisis' THEN 4.0 END, 0.0) END")
 
 ALIGN_FEATURES_SQL = _BODIES + """
 SELECT request_id,

@@ -45,7 +45,7 @@ def test_alignment_reports_absent_features(spark):
     out = requests.align_features(bodies(spark, items)).orderBy("request_id").collect()
     assert len(out[0]["features"]) == 14 and out[0]["features"][1] == 2.0
     assert out[0]["features"][4] == 0.0 and "ap_hi" in out[0]["missing"]
-    assert "bp_category_numeric" not in out[0]["missing"]
+    assert out[0]["features"][13] == 4.0 and "bp_category_numeric" not in out[0]["missing"]
     assert len(out[1]["missing"]) == 14
 
 

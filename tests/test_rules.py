@@ -13,15 +13,14 @@ SCHEMA = ("id long, age_years int, height int, weight double, ap_hi int, ap_lo i
           "cholesterol int, gluc int, smoke int, alco int, active int, bmi double, "
           "bp_category string")
 
-# Made-up patients: no factor at all, several mild ones, and nearly every one.
-LOW = dict(age_years=27, height=182, weight=73.0, ap_hi=114, ap_lo=72, cholesterol=1, gluc=1,
-           smoke=0, alco=0, active=1, bmi=22.0, bp_category="Normal")
-MODERATE = dict(age_years=52, height=164, weight=74.0, ap_hi=127, ap_lo=78, cholesterol=2, gluc=1,
-                smoke=0, alco=1, active=0, bmi=27.5, bp_category="Elevated")
-HIGH = dict(age_years=71, height=158, weight=84.0, ap_hi=168, ap_lo=104, cholesterol=3, gluc=3,
-            smoke=1, alco=1, active=0, bmi=33.6, bp_category="Hypertension Stage 2")
-
-# Changes to the low case, with the factor count and tier they must give.
+# Made-up patients at the edges of the rules: one with every value just inside the Low tier,
+# and one with every value just past a limit.
+LOWEST = dict(age_years=44, height=170, weight=72.0, ap_hi=119, ap_lo=79, cholesterol=1, gluc=1, smoke=0, alco=0,
+              active=1, bmi=24.9, bp_category="Normal")
+HIGHEST = dict(age_years=65, height=170, weight=101.2, ap_hi=140, ap_lo=90, cholesterol=3, gluc=3, smoke=1, alco=1,
+               active=0, bmi=35.0, bp_category="Hypertension Stage 2")
+
+# Changes to the lowest case, with the factor count and tier they must give.
 BOUNDARIES = [
     ({"ap_hi": 140}, 0, "High"), ({"ap_hi": 139}, 0, "Moderate"), ({"ap_hi": 125}, 0, "Low"),
     ({"ap_hi": 125, "bp_category": "Elevated"}, 1, "Moderate"), ({"ap_lo": 90}, 0, "High"),
@@ -43,12 +42,12 @@ def tiers(spark, records):
     return [(r["risk_factors_count"], r["risk_level"]) for r in out]
 
 
-def test_example_requests(spark):
-    assert tiers(spark, [LOW, MODERATE, HIGH]) == [(0, "Low"), (5, "High"), (7, "High")]
+def test_edges_of_the_tiers(spark):
+    assert tiers(spark, [LOWEST, HIGHEST]) == [(0, "Low"), (7, "High")]
 
 
 def test_boundaries(spark):
-    records = [{**LOW, **change} for change, _, _ in BOUNDARIES]
+    records = [{**LOWEST, **change} for change, _, _ in BOUNDARIES]
     assert tiers(spark, records) == [(n, t) for _, n, t in BOUNDARIES]
 
 
@@ -56,8 +55,8 @@ def test_only_gender_is_high_with_seven_factors(spark):
     assert tiers(spark, [{}]) == [(7, "High")]
 
 
-def test_older_rules_on_example_requests(spark):
-    df = frame(spark, [LOW, MODERATE]).withColumn("p", F.lit(0.9))
+def test_older_rules_on_two_profiles(spark):
+    df = frame(spark, [{**LOWEST, "age_years": 29}, {**LOWEST, "age_years": 30, "alco": 1}]).withColumn("p", F.lit(0.9))
     out = rules.probability_bands(rules.profile_overrides(df, "p")).orderBy("id").collect()
     assert [(r["profile"], r["probability"], r["risk_level"]) for r in out] == [
         ("young", 0.2, "Low"), ("middle", 0.45, "Moderate")]
@@ -65,7 +64,7 @@ def test_older_rules_on_example_requests(spark):
 
 
 def test_clamp_keeps_null_probability(spark):
-    df = frame(spark, [HIGH, LOW]).withColumn("p", F.lit(None).cast("double"))
+    df = frame(spark, [HIGHEST, LOWEST]).withColumn("p", F.lit(None).cast("double"))
     out = rules.clamp_probability(rules.add_risk_tier(df), "p").orderBy("id").collect()
     assert [(r["probability"], r["prediction"]) for r in out] == [(None, 1), (None, 0)]
 

@@ -37,6 +37,7 @@ def _requests(spark):
         rows.append((i, "u1" if i % 2 else None, t0 + dt.timedelta(minutes=i), b))
     rows.append((5, None, t0 + dt.timedelta(minutes=5), rows[5][3]))
     rows.append((7, "u1", t0 - dt.timedelta(days=2), rows[7][3]))
+    rows.append((50, "u1", t0, " {} "))
     return spark.createDataFrame(rows, "request_id long, user_id string, "
                                        "received_at timestamp_ntz, body string")
 
@@ -66,7 +67,9 @@ def test_stream_equals_batch_after_restart(spark, tmp_path):
     log = read_log(spark, out)
     assert log.count() == log.select("id").distinct().count()
     assert log.count() == got.where("stored").count()
-    assert got.where("status = 'rejected'").count() == 5
+    assert got.where("status = 'rejected'").count() == 6
+    nothing = got.where("request_id = 50").first()
+    assert nothing["status"] == "rejected" and nothing["stored"] is None and nothing["user_id"] == "u1"
 
 
 def _png(pixels: np.ndarray, color_type: int) -> bytes:

@@ -135,15 +135,15 @@ def choose(texts: pa.Array, languages: list[Language]) -> list[pa.Array]:
     letters = Letters(words.vocabulary)
     sizes = sums_by_text(np.bincount(letters.word, minlength=len(words.vocabulary))[words.codes], words.starts)
     best = np.full(len(texts), -1)
-    least = np.full(len(texts), -np.log2(UNSEEN))
-    second = least.copy()
+    least, second = np.full(len(texts), np.inf), np.full(len(texts), np.inf)
     for number, bits in enumerate(_bits(letters, languages)):
         bits = sums_by_text(bits[words.codes], words.starts) / np.maximum(sizes, 1)
         lower = (bits < least) & (sizes > 0)
         second = np.where(lower, least, np.minimum(second, bits))
         best, least = np.where(lower, number, best), np.where(lower, bits, least)
+    least, second = (np.where(np.isinf(bits), -np.log2(UNSEEN), bits) for bits in (least, second))
     names = pa.array([language.name for language in languages], pa.string())
-    return [names.take(pa.array(best, mask=best < 0)), pa.array((second - least) * np.sqrt(sizes)), pa.array(least)]
+    return [names.take(pa.array(best, mask=best < 0)), pa.array(np.maximum(second - least, 0) * np.sqrt(sizes)), pa.array(least)]
 
 
 def _sample(labelled: DataFrame) -> DataFrame:

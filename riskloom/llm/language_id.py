@@ -35,8 +35,10 @@ DISCOUNT = 0.75
 UNSEEN = 1e-5
 # The models are fitted on a sample of the labelled texts, drawn by a hash of their content:
 # so many whole texts for each language, and so many bytes for all languages together.
-SAMPLE_TEXTS = 4_000
+SAMPLE_TEXTS = 1_000
 SAMPLE_BYTES = 32_000_000
+# With up to so many languages, the list of drawn texts goes to every worker.
+FEW_LANGUAGES = 1_000
 # No single text may take more than this part of its language's bytes.
 TEXT_PART = 8
 # One in so many sampled texts calibrates the scores and is not learnt from.
@@ -149,12 +151,14 @@ def choose(texts: pa.Array, languages: list[Language]) -> list[pa.Array]:
 def _sample(labelled: DataFrame) -> DataFrame:
     """Distinct texts of each language, in the order of their hashes, up to the two limits."""
     sized = labelled.groupBy("lang", "hash").agg(F.max(F.octet_length("text")).alias("size"))
-    budget = SAMPLE_BYTES // max(1, labelled.select("lang").distinct().count())
+    languages = labelled.select("lang").distinct().count()
+    budget = SAMPLE_BYTES // max(1, languages)
     order = Window.partitionBy("lang").orderBy("hash")
     drawn = (sized.where(F.col("size") <= budget // TEXT_PART)
              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_TEXTS)
-             .withColumn("sum", F.sum("size").over(order)).where(F.col("sum") <= budget))
-    texts = labelled.join(drawn.select("lang", "hash"), ["lang", "hash"], "left_semi").dropDuplicates(["lang", "hash"])
+             .withColumn("sum", F.sum("size").over(order)).where(F.col("sum") <= budget)
+             .select("lang", "hash"))
+    texts = labelled.join(F.broadcast(drawn) if languages <= FEW_LANGUAGES else drawn, ["lang", "hash"], "left_semi").dropDuplicates(["lang", "hash"])
     return texts.withColumn("apart", F.pmod(F.xxhash64("hash"), F.lit(CALIBRATION_PART)) == 0).checkpoint()
 
 

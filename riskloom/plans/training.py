@@ -285,6 +285,29 @@ def shap_tree(spark: SparkSession, folder: str, path: str | None = None) -> Data
     return explain.shap_tree(test, "id", FEATURES, trees, weights)
 
 
+def explain_forest(spark: SparkSession, folder: str, n_trees: int = 30, max_depth: int = 6,
+                   output: str | None = None) -> DataFrame:
+    """Attributions of a forest's probability for the hold-out rows, against all training rows.
+
+    Writes the model, and the features ranked by mean absolute attribution, under ``output``
+    (a fresh folder in the checkpoint location by default).
+    """
+    from riskloom.operators import background_shap, explain
+
+    target = output or _fresh(spark, "explained-forest")
+    prepared = _prepared(spark, folder)
+    train, test = (prepared.where(F.col("split") == part) for part in ("train", "test"))
+    model = models.fit_pipeline(train, models.random_forest(n_trees, max_depth, 5, "sqrt", SEED))
+    model.stages[-1].save(f"{target}/forest")
+    trees, weights = explain.tree_nodes_from_saved(spark, f"{target}/forest", classification=True)
+    explained = background_shap.shap_background(
+        test, "id", FEATURES, trees, [w / sum(weights) for w in weights], train, "probability")
+    explained.write.parquet(f"{target}/attributions")
+    explained = spark.read.parquet(f"{target}/attributions")
+    explain.shap_summary(explained).write.parquet(f"{target}/ranking")
+    return explained
+
+
 # Weights of the network's probabilities against the class shares, of which one is chosen.
 TRUST = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 

@@ -1,15 +1,14 @@
 """Exact global ranks and running totals without a single-task window.
 
 A window with no PARTITION BY (or one partitioned only by a binary label)
-runs in one task.  These helpers split the ordering key into monotone
-buckets, total each bucket, turn the bucket totals (a small table, one row
-per bucket) into offsets, and run the window inside each bucket only.  The
-result equals the global window, but the sort is spread over many tasks.
+runs in one task.  These helpers sort over many tasks, or split the ordering
+key into monotone buckets, total each part, turn the totals (a small table, one
+row per part) into offsets, and run the window inside each part only.  The
+result equals the global window, but the work is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,43 +79,22 @@ def sorted_positions(df: DataFrame, order: list[Column], partition_by: list[str]
             .withColumn(name, F.col("_place") + F.col("_offset")).drop("_id", "_task", "_place", "_offset"))
 
 
-def quantile_buckets(df: DataFrame, col: str, buckets: int = 256,
-                     out: str = "_bucket") -> DataFrame:
-    """Add an ascending bucket index of ``col`` from approximate quantiles.
-
-    Only the ``buckets`` cut points travel through the driver; each row is
-    placed by binary search in the JVM (``Bucketizer``).
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(col, probs, 1.0 / (4 * buckets)) if buckets > 1 else []
-    splits = [float("-inf")] + sorted({c for c in cuts if c == c}) + [float("inf")]
-    tmp = "_q_in"
-    d = df.withColumn(tmp, F.col(col).cast("double"))
-    b = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
-    return b.transform(d).drop(tmp)
-
-
-def running_totals(df: DataFrame, order_col: str, value_cols: list[str],
-                   descending: bool = True, buckets: int = 256,
+def running_totals(df: DataFrame, order_col: str, value_cols: list[str], descending: bool = True,
                    partition_by: list[str] | None = None) -> DataFrame:
     """Add ``cum_<v>``: inclusive running sums of ``value_cols`` along ``order_col``.
 
-    ``df`` should hold one row per distinct ``order_col`` (per partition); ties
-    would be summed in an unspecified order.
+    ``df`` should hold one row per distinct ``order_col`` (per partition); ties would be
+    summed in an unspecified order.  The rows are read once, sorted over as many tasks as
+    they need, and checkpointed.  Each task's totals become the offsets of the later ones.
     """
+    checkpoint_dir(df.sparkSession)
     parts = list(partition_by or [])
-    d = quantile_buckets(df, order_col, buckets)
-    if descending:
-        d = d.withColumn("_bucket", -F.col("_bucket"))
-    totals = d.groupBy(*parts, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
-    before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(*parts, "_bucket", *[
-        F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
     key = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    inside = Window.partitionBy(*parts, "_bucket").orderBy(key).rowsBetween(
-        Window.unboundedPreceding, 0)
-    out = _with_offsets(d, offsets, parts + ["_bucket"])
-    for v in value_cols:
-        out = out.withColumn(f"cum_{v}", F.sum(v).over(inside) + F.col(f"_o_{v}"))
-    return out.drop("_bucket", *[f"_o_{v}" for v in value_cols])
+    placed = df.orderBy(*parts, key).withColumn("_task", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(*parts).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(*parts, "_task").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols]).select(
+        *parts, "_task", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
+    inside = Window.partitionBy(*parts, "_task").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    out = _with_offsets(placed, offsets, parts + ["_task"])
+    return out.withColumns({f"cum_{v}": F.sum(v).over(inside) + F.col(f"_o_{v}") for v in value_cols}) \
+        .drop("_task", *[f"_o_{v}" for v in value_cols])

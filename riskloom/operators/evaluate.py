@@ -93,7 +93,7 @@ def roc_curve(df: DataFrame, label: str, score: str, by: list[str] | None = None
     counts = _score_counts(df, label, score, by)
     cum = running_totals(counts, "threshold", ["pos", "neg", "one"], descending=True,
                          partition_by=by)
-    totals = counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    totals = cum.groupBy(*by).agg(F.max("cum_pos").alias("P"), F.max("cum_neg").alias("N"))
     points = attach(cum, totals, by)
     curve = points.select(*by, F.col("cum_one").cast("int").alias("point"), "threshold",
                           F.col("cum_neg").cast("long").alias("fp"),
@@ -134,7 +134,7 @@ def youden_threshold(df: DataFrame, label: str, score: str,
     by = _by(by)
     counts = _score_counts(df, label, score, by)
     cum = running_totals(counts, "threshold", ["pos", "neg"], descending=True, partition_by=by)
-    totals = counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    totals = cum.groupBy(*by).agg(F.max("cum_pos").alias("P"), F.max("cum_neg").alias("N"))
     pts = attach(cum, totals, by)
     key = F.struct((F.col("cum_pos").cast("decimal(38,0)") * F.col("N")
                     - F.col("cum_neg").cast("decimal(38,0)") * F.col("P")).alias("jj"),
@@ -274,12 +274,21 @@ def roc_one_vs_rest(df: DataFrame, label: str, probs: str, classes: list[int]) -
     return out.withColumn("macro_auc", F.avg("auc").over(Window.partitionBy()))
 
 
-def fold_summary(df: DataFrame, fold: str, label: str, prediction: str, logits: str) -> DataFrame:
-    """Per fold: n, accuracy and log loss; ``best`` marks the most accurate fold (smallest wins ties)."""
-    per = df.groupBy(fold).agg(
+def fold_summary(df: DataFrame, fold: str, label: str, prediction: str, logits: str,
+                 epoch: str | None = None) -> DataFrame:
+    """Per fold: n, accuracy and log loss; ``best`` marks the most accurate fold (smallest wins ties).
+
+    With a column ``epoch``, a fold is judged at its most accurate epoch (the earliest on
+    ties), which is returned as well.
+    """
+    keys = [fold, epoch] if epoch else [fold]
+    per = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col(prediction) == F.col(label)).cast("double")).alias("accuracy"),
         F.avg(cross_entropy(F.col(logits), F.col(label))).alias("log_loss"))
+    if epoch:
+        peak = Window.partitionBy(fold).orderBy(F.col("accuracy").desc(), F.col(epoch).asc())
+        per = per.withColumn("_peak", F.row_number().over(peak)).where("_peak = 1").drop("_peak")
     w = Window.partitionBy().orderBy(F.col("accuracy").desc(), F.col(fold).asc())
     return per.withColumn("best", F.row_number().over(w) == 1)
 

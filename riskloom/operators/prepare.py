@@ -28,11 +28,11 @@ def present(df: DataFrame, column: str) -> Column:
     return F.col(column)
 
 
-def _unpivot_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Long form (column, value double) of the non-null, non-NaN values."""
-    long = df.select(F.explode(F.array(*[
+def _unpivot_values(df: DataFrame, cols: list[str], keep: list[Column] | None = None) -> DataFrame:
+    """Long form (column, value double) of the non-null, non-NaN values, with the ``keep`` columns first."""
+    long = df.select(*(keep or []), F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), present(df, c).cast("double").alias("value"))
-        for c in cols])).alias("kv")).select("kv.column", "kv.value")
+        for c in cols])).alias("kv")).select("*", "kv.column", "kv.value").drop("kv")
     return long.where(F.col("value").isNotNull())
 
 
@@ -114,13 +114,13 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataF
 
     Position p·(k−1) between order statistics, as NumPy's default.  Values are
     first collapsed to distinct (column, value) counts; cumulative counts come
-    from a bucketed running sum, so no task sees a whole column.
+    from a distributed running sum, so no task sees a whole column.
     """
     long = _unpivot_values(df, cols)
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     cum = running_totals(counts, "value", ["n"], descending=False, partition_by=["column"])
     cum = cum.withColumn("start", F.col("cum_n") - F.col("n"))
-    totals = counts.groupBy("column").agg(F.sum("n").alias("k"))
+    totals = cum.groupBy("column").agg(F.max("cum_n").alias("k"))
     targets = totals.select("column", "k", F.posexplode(
         F.array(*[F.lit(float(q)) for q in probs])).alias("pi", "prob"))
     targets = targets.withColumn("pos", F.col("prob") * (F.col("k") - 1)) \

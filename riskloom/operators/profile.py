@@ -8,9 +8,12 @@ quantiles) runs on distinct (column, value) counts rather than raw rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.prepare import _unpivot_values, exact_quantiles, present
@@ -99,22 +102,41 @@ def class_distribution(df: DataFrame, label: str) -> DataFrame:
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
 
 
-def histogram(df: DataFrame, cols: list[str], bins: int = 30) -> DataFrame:
+def _bin_numbers(df: DataFrame, cols: list[str], stats: DataFrame, bins: int | str) -> DataFrame:
+    """``stats`` with ``nbins`` per column: the given number, or the finer of two rules.
+
+    Sturges' rule looks at the number of values only; that of Freedman and Diaconis sets the
+    width from the distance between the quartiles and is left out where that is zero.
+    """
+    count = F.lit(bins)
+    if bins == "auto":
+        quartiles = exact_quantiles(df, cols, [0.25, 0.75]).groupBy("column").agg(
+            (F.max("value") - F.min("value")).alias("between"))
+        stats = stats.join(quartiles, "column")
+        fine = (F.col("hi") - F.col("lo")) * F.pow(F.col("k").cast("double"), 1 / 3) / (2 * F.nullif("between", F.lit(0.0)))
+        # Rounded first, so that a whole number stays one.
+        count = F.ceil(F.round(F.greatest(F.log2(F.col("k").cast("double")) + 1, fine), 9)).cast("int")
+    return stats.withColumn("nbins", F.when(F.col("hi") > F.col("lo"), count).otherwise(F.lit(1)))
+
+
+def histogram(df: DataFrame, cols: list[str], bins: int | str = 30, groups: dict[str, Column] | None = None) -> DataFrame:
     """Equal-width bins between min and max per column, last bin closed, zeros kept.
 
-    A constant column has one zero-width bin holding every value.
+    ``bins`` is their number, or "auto" to take it from each column's size and quartiles.  A
+    constant column has one zero-width bin holding every value.  ``groups`` names conditions:
+    then there is a count for each of them, instead of ``count`` and ``density``.
     """
-    long = _unpivot_values(df, cols)
+    counted = groups or {"count": F.lit(True)}
+    long = _unpivot_values(df, cols, [c.alias(name) for name, c in counted.items()])
     stats = long.groupBy("column").agg(F.min("value").alias("lo"), F.max("value").alias("hi"),
                                        F.count(F.lit(1)).alias("k"))
-    nb = F.when(F.col("hi") > F.col("lo"), F.lit(bins)).otherwise(F.lit(1))
-    stats = stats.withColumn("nbins", nb)
+    stats = _bin_numbers(df, cols, stats, bins)
     # One stats row per column: a bounded table, broadcast to place each value.
     placed = long.join(F.broadcast(stats), "column").withColumn(
         "bin", F.when(F.col("hi") > F.col("lo"), F.least(
             F.floor((F.col("value") - F.col("lo")) * F.col("nbins") / (F.col("hi") - F.col("lo"))),
             F.col("nbins") - 1)).otherwise(F.lit(0)).cast("int"))
-    counts = placed.groupBy("column", "bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = placed.groupBy("column", "bin").agg(*[F.count_if(name).alias(name) for name in counted])
     grid = stats.select("column", "lo", "hi", "k", "nbins",
                         F.explode(F.sequence(F.lit(0), F.col("nbins") - 1)).alias("bin"))
     width = (F.col("hi") - F.col("lo")) / F.col("nbins")
@@ -123,41 +145,65 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30) -> DataFrame:
         (F.col("lo") + F.col("bin") * width).alias("lower"),
         F.when(F.col("bin") == F.col("nbins") - 1, F.col("hi"))
         .otherwise(F.col("lo") + (F.col("bin") + 1) * width).alias("upper"),
-        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+        *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counted],
         "k", width.alias("width"))
+    if groups:
+        return out.drop("k", "width")
     return out.select("column", "bin", "lower", "upper", "count",
                       F.when(F.col("width") > 0, F.col("count") / (F.col("k") * F.col("width")))
                       .alias("density"))
 
 
+# Distances held at once while a task adds its values to the curves.
+HELD_DISTANCES = 4_000_000
+
+
 def kernel_density(df: DataFrame, cols: list[str], points: int = 200) -> DataFrame:
     """Gaussian KDE on a grid of ``points`` from min − 3h to max + 3h, h = s·k^(−1/5).
 
-    Distinct (column, value) counts are crossed with their column's grid only,
-    so the work is distinct values × grid points, not rows × grid points.
+    Each task adds its distinct values to one vector per column, and only those vectors
+    are summed up.
     """
     long = _unpivot_values(df, cols)
-    stats = (long.groupBy("column").agg(F.count(F.lit(1)).alias("k"),
-                                        F.stddev_samp("value").alias("s"),
-                                        F.min("value").alias("lo"), F.max("value").alias("hi"))
-             .where((F.col("k") >= 2) & (F.col("s") > 0))
-             .withColumn("h", F.col("s") * F.pow(F.col("k").cast("double"), -0.2)))
-    grid = stats.select("column", "k", "h", "lo", "hi", F.posexplode(
-        F.array_repeat(F.lit(0), points)).alias("point", "_z"))
-    start = F.col("lo") - 3 * F.col("h")
-    stop = F.col("hi") + 3 * F.col("h")
-    grid = grid.withColumn("x", start + (stop - start) * F.col("point") / F.lit(points - 1)) \
-        .select("column", "point", "x", "k", "h")
+    bandwidth = F.col("s") * F.pow(F.col("k").cast("double"), -0.2)
+    stats = {r["column"]: r for r in long.groupBy("column").agg(
+        F.count(F.lit(1)).alias("k"), F.stddev_samp("value").alias("s"), F.min("value").alias("lo"),
+        F.max("value").alias("hi")).where((F.col("k") >= 2) & (F.col("s") > 0)).withColumn("h", bandwidth).collect()}
+    steps = np.arange(points)
+
+    def start_and_length(r: Row) -> tuple[float, float]:
+        start = r["lo"] - 3 * r["h"]
+        return start, r["hi"] + 3 * r["h"] - start
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {name: np.zeros(points) for name in stats}
+        for batch in batches:
+            names = batch.column("column").dictionary_encode()
+            of, value, n = names.indices.to_numpy(), batch.column("value").to_numpy(), batch.column("n").to_numpy()
+            for number, name in enumerate(names.dictionary.to_pylist()):
+                if name not in stats:
+                    continue
+                r = stats[name]
+                start, length = start_and_length(r)
+                x = start + length * steps / (points - 1)
+                own = np.flatnonzero(of == number)
+                for part in np.array_split(own, -(-len(own) * points // HELD_DISTANCES)):
+                    z = (x[:, None] - value[part]) / r["h"]
+                    sums[name] += np.exp(-0.5 * z * z) @ n[part]
+        for name, total in sums.items():
+            if total.any():
+                yield pa.RecordBatch.from_arrays([pa.array([name] * points), pa.array(steps.astype(np.int32)), pa.array(total)],
+                                                 ["column", "point", "sum"])
+
     values = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    inv_sqrt_2pi = 1.0 / math.sqrt(2 * math.pi)
-    # The grid is bounded: columns × points rows.
-    joined = values.join(F.broadcast(grid), "column")
-    z = (F.col("x") - F.col("value")) / F.col("h")
-    dens = joined.groupBy("column", "point", "x", "k", "h").agg(
-        F.sum(F.col("n") * F.exp(-0.5 * z * z)).alias("acc"))
-    return dens.select("column", F.col("point").cast("int"), "x",
-                       (F.col("acc") * inv_sqrt_2pi / (F.col("k") * F.col("h"))).alias("density"),
-                       F.col("h").alias("bandwidth"))
+    sums = values.mapInArrow(add, "column string, point int, sum double").groupBy("column", "point").agg(F.sum("sum").alias("sum"))
+    curves = df.sparkSession.createDataFrame(
+        [(name, *map(float, (*start_and_length(r), r["h"], r["k"]))) for name, r in stats.items()],
+        "column string, start double, length double, h double, k double")
+    # One row per column: a bounded table.
+    return sums.join(F.broadcast(curves), "column").select(
+        "column", "point", (F.col("start") + F.col("length") * F.col("point") / F.lit(points - 1)).alias("x"),
+        (F.col("sum") / math.sqrt(2 * math.pi) / (F.col("k") * F.col("h"))).alias("density"), F.col("h").alias("bandwidth"))
 
 
 def normal_quantiles(points: int = 99) -> list[float]:

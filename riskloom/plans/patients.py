@@ -112,6 +112,12 @@ def histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
     return profile.histogram(distinct_patients(spark, folder), NUMERIC_COLUMNS, bins)
 
 
+def histogram_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Every measure among healthy and diseased patients, in bins that its values decide."""
+    return profile.histogram(distinct_patients(spark, folder), IMPUTED_COLUMNS, "auto",
+                             {"healthy": F.col("cardio") == 0, "diseased": F.col("cardio") == 1})
+
+
 def kernel_density(spark: SparkSession, folder: str, points: int = 200) -> DataFrame:
     """Gaussian density curves of the numeric columns."""
     return profile.kernel_density(distinct_patients(spark, folder), NUMERIC_COLUMNS, points)

@@ -87,6 +87,24 @@ SELECT grid.col AS "column", CAST(grid.bin AS INT) AS bin,
 FROM grid LEFT JOIN c ON c.col = grid.col AND c.bin = grid.bin
 """
 
+HISTOGRAM_BY_OUTCOME_SQL = _long([c for c in _NUMERIC if c != "cardio"]).replace(
+    "w AS (SELECT id,", "w AS (SELECT id, cardio,") + """,
+s AS (SELECT col, min(value) AS lo, max(value) AS hi, count(*) AS n,
+        quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS q FROM l GROUP BY col),
+g AS (SELECT *, CASE WHEN hi > lo THEN ceil(round(greatest(log2(n) + 1,
+        CASE WHEN q > 0 THEN (hi - lo) * pow(n, 1 / 3.0) / (2 * q) ELSE 0 END), 9)) ELSE 1 END AS nb FROM s),
+grid AS (SELECT g.*, b.bin FROM g, range(CAST(g.nb AS BIGINT)) b(bin)),
+c AS (SELECT l.col, CASE WHEN g.hi > g.lo
+        THEN least(floor((l.value - g.lo) * g.nb / (g.hi - g.lo)), g.nb - 1) ELSE 0 END AS bin,
+      count(*) FILTER (cardio = 0) AS healthy, count(*) FILTER (cardio = 1) AS diseased
+      FROM l JOIN g ON g.col = l.col GROUP BY 1, 2)
+SELECT grid.col AS "column", CAST(grid.bin AS INT) AS bin,
+  lo + grid.bin * ((hi - lo) / nb) AS lower,
+  CASE WHEN grid.bin = nb - 1 THEN hi ELSE lo + (grid.bin + 1) * ((hi - lo) / nb) END AS upper,
+  coalesce(c.healthy, 0) AS healthy, coalesce(c.diseased, 0) AS diseased
+FROM grid LEFT JOIN c ON c.col = grid.col AND c.bin = grid.bin
+"""
+
 CORRELATION_MATRIX_SQL = _long(_NUMERIC) + """,
 pairs AS (SELECT a.col AS col_a, b.col AS col_b, a.value AS va, b.value AS vb
           FROM l a JOIN l b ON a.id = b.id),

@@ -10,7 +10,7 @@ _FORM_CATEGORIES = "'Normal', 'Elevated', 'Hypertension Stage 1', 'Hypertension
 _NUMBER_TYPES = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
 _PLAIN = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*"
 
-_BODIES = """
+BODIES = """
 WITH r AS (SELECT DISTINCT ON (request_id) request_id, body FROM score_requests),
 v AS (SELECT request_id, body,
         CASE WHEN coalesce(json_valid(body), false)
@@ -47,7 +47,7 @@ def _error(k: str) -> str:
     return e + "END"
 
 
-VALIDATE_REQUESTS_SQL = _BODIES + """,
+VALIDATE_REQUESTS_SQL = BODIES + """,
 e AS (SELECT request_id, obj, list_filter([""" + ", ".join(
     f"{{'key': '{k}', 'value': {_error(k)}}}" for k in _REQUIRED) + """],
       lambda x: x.value IS NOT NULL) AS errs FROM b)
@@ -61,7 +61,7 @@ _FEATURES = ["age", "gender", "height", "weight", "ap_hi", "ap_lo", "cholesterol
              "smoke", "alco", "active", "age_years", "bmi"]
 
 
-def _num(k: str) -> str:
+def number(k: str) -> str:
     return (f"CASE WHEN {_t(k)} IN {_NUMBER_TYPES} "
             f"THEN CAST(json_extract(j, '$.{k}') AS DOUBLE) END")
 
@@ -71,11 +71,11 @@ _BP_CODE = (f"CASE WHEN {_BP_PRESENT} THEN coalesce(CASE {_s('bp_category')} "
             "WHEN 'Normal' THEN 0.0 WHEN 'Elevated' THEN 1.0 WHEN 'Hypertension Stage 1' THEN 2.0 "
             "WHEN 'Hypertension Stage 2' THEN 3.0 WHEN 'Hypertensive Crisis' THEN 4.0 END, 0.0) END")
 
-ALIGN_FEATURES_SQL = _BODIES + """
+ALIGN_FEATURES_SQL = BODIES + """
 SELECT request_id,
-  [""" + ", ".join(f"coalesce({_num(k)}, 0.0)" for k in _FEATURES) + f""", coalesce({_BP_CODE}, 0.0)]
+  [""" + ", ".join(f"coalesce({number(k)}, 0.0)" for k in _FEATURES) + f""", coalesce({_BP_CODE}, 0.0)]
     AS features,
-  list_filter([""" + ", ".join(f"CASE WHEN ({_num(k)}) IS NULL THEN '{k}' END" for k in _FEATURES) \
+  list_filter([""" + ", ".join(f"CASE WHEN ({number(k)}) IS NULL THEN '{k}' END" for k in _FEATURES) \
     + f""", CASE WHEN NOT {_BP_PRESENT} THEN 'bp_category_numeric' END],
     lambda x: x IS NOT NULL) AS missing
 FROM b
@@ -84,7 +84,7 @@ FROM b
 _INTS = ["age_years", "gender", "height", "ap_hi", "ap_lo", "cholesterol", "gluc", "smoke",
          "alco", "active"]
 
-DERIVE_FORM_FEATURES_SQL = _BODIES + """
+DERIVE_FORM_FEATURES_SQL = BODIES + """
 SELECT request_id,
   CAST(round((""" + _x("age_years") + """) * 365.25) AS INT) AS age_days,
   """ + ",\n  ".join(f"CAST(trunc({_x(k)}) AS INT) AS {k}" if k != "weight" else ""

@@ -308,62 +308,60 @@ def explain_forest(spark: SparkSession, folder: str, n_trees: int = 30, max_dept
     return explained
 
 
-# Weights of the network's probabilities against the class shares, of which one is chosen.
-TRUST = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+# The network decides only if its accuracy on the checking fold beats the class shares' by so many standard errors.
+CLEAR = 2.0
 
 
-def train_multiclass_kfold(spark: SparkSession, folder: str, k: int = 5, seed: int = 2019,
-                           hidden: int = 32) -> DataFrame:
+def train_multiclass_kfold(spark: SparkSession, folder: str, k: int = 5, seed: int = 2019, hidden: int = 32,
+                           epochs: int = 6, output: str | None = None) -> DataFrame:
     """Out-of-fold class probabilities of one softmax network per fold over labelled vectors.
 
-    Vectors of the most common length with a label are kept; folds keep the
-    class shares; each fold's rows are scored without them.  One of the other
-    folds decides, by log-loss, how far the network's probabilities are drawn
-    towards the class shares, so that vectors without any signal are not
-    scored worse than by those shares.
+    Vectors of the most common length with a label are kept; folds keep the class shares;
+    each fold's rows are scored without them.  One of the other folds is not trained on: it
+    picks the network's best epoch, and tells whether the network is clearly more accurate
+    than the class shares alone.  If it isn't, as with vectors that say nothing about the
+    label, the shares are returned.  The figures of all epochs are written to
+    ``output``/epochs (a fresh folder in the checkpoint location by default).
     """
-    from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
+    from riskloom.operators import networks
+
     emb = read_table(spark, folder, "embeddings")
-    usable = emb.where(F.col("label").isNotNull() & F.col("embedding").isNotNull()
-                       & (F.size("embedding") > 0))
+    usable = emb.where(F.col("label").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0))
     width_row = usable.groupBy(F.size("embedding").alias("w")).count() \
         .orderBy(F.col("count").desc(), F.col("w").desc()).limit(1).collect()
     if not width_row:
-        return spark.createDataFrame([], "vec_id bigint, label int, fold int, "
-                                         "probs array<double>, predicted int")
+        return spark.createDataFrame([], "vec_id bigint, label int, fold int, probs array<double>, predicted int")
     width = width_row[0]["w"]
     n_classes = usable.agg(F.max("label")).collect()[0][0] + 1
     data = usable.where(F.size("embedding") == width).select(
         "vec_id", "label", array_to_vector(F.transform(
-            "embedding", lambda v: F.coalesce(F.nanvl(v.cast("double"), F.lit(0.0)), F.lit(0.0))))
-        .alias("features"))
+            "embedding", lambda v: F.coalesce(F.nanvl(v.cast("double"), F.lit(0.0)), F.lit(0.0)))).alias("features"))
     folded = materialize(spark, sampling.stratified_kfold(data, "vec_id", "label", k, seed), for_jvm=True)
+    trained = networks.train_folds(folded, {f: (f + 1) % k for f in range(k)}, [width, hidden, n_classes], epochs, seed,
+                                   left_out={f: f for f in range(k)})
+    spark.createDataFrame([row for t in trained for row in t.history], networks.HISTORY) \
+        .write.parquet(f"{output or _fresh(spark, 'multiclass')}/epochs")
+
+    counts: dict[int, dict[int, int]] = {f: {} for f in range(k)}
+    for r in folded.groupBy("fold", "label").count().collect():
+        counts[r["fold"]][r["label"]] = r["count"]
     parts = []
-    for f in range(k):
-        mlp = MultilayerPerceptronClassifier(layers=[width, hidden, n_classes], seed=seed,
-                                             maxIter=200, featuresCol="features",
-                                             labelCol="label")
-        checking = (f + 1) % k
-        fit_rows = folded.where(~F.col("fold").isin(f, checking))
-        model = mlp.fit(fit_rows.withColumn("label", F.col("label").cast("double")))
-        counts = {r["label"]: r["count"] for r in folded.where(F.col("fold") != f).groupBy("label").count().collect()}
-        shares = F.array(*[F.lit(counts.get(c, 0) / sum(counts.values())) for c in range(n_classes)])
-
-        def blended(trust: float, shares=shares):
-            return F.zip_with(vector_to_array("probability"), shares, lambda p, s: trust * p + (1 - trust) * s)
-
-        losses = model.transform(folded.where(F.col("fold") == checking)).agg(*[
-            F.avg(-F.log(F.greatest(F.get(blended(t), F.col("label").cast("int")), F.lit(1e-15)))).alias(str(i))
-            for i, t in enumerate(TRUST)]).collect()[0]
-        trust = min(zip([x if x is not None else 0.0 for x in losses], TRUST))[1]
-        scored = model.transform(folded.where(F.col("fold") == f))
-        parts.append(scored.select("vec_id", "label", "fold", blended(trust).alias("probs")))
+    for t in trained:
+        others = [sum(counts[f].get(c, 0) for f in range(k) if f != t.fold) for c in range(n_classes)]
+        _, _, n, _, accuracy, _ = t.best
+        frequent = counts[(t.fold + 1) % k].get(others.index(max(others)), 0) / max(n, 1)
+        error = (max(frequent * (1 - frequent), 1 / max(n, 1)) / max(n, 1)) ** 0.5
+        own = folded.where(F.col("fold") == t.fold)
+        if accuracy > frequent + CLEAR * error:
+            scored = t.model.transform(own).withColumn("probs", vector_to_array("probability"))
+        else:
+            scored = own.withColumn("probs", F.array(*[F.lit(n / max(1, sum(others))) for n in others]))
+        parts.append(scored.select("vec_id", "label", "fold", "probs"))
     out = sampling.union_splits(*parts)
-    m = F.array_max("probs")
     return out.select("vec_id", F.col("label").cast("int"), F.col("fold").cast("int"), "probs",
-                      (F.array_position("probs", m) - 1).cast("int").alias("predicted"))
+                      (F.array_position("probs", F.array_max("probs")) - 1).cast("int").alias("predicted"))
 
 
 def drop_nan_vectors(spark: SparkSession, folder: str) -> DataFrame:

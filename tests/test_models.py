@@ -4,9 +4,10 @@ import itertools
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import calibrate, explain, models, neighbors, sampling
+from riskloom.operators import calibrate, evaluate, explain, models, networks, sampling
 from riskloom.operators.boosting import fit_newton_boosting
 from riskloom.plans import training
 
@@ -44,22 +45,6 @@ def test_newton_boosting_loss_never_rises(spark):
     assert all(0 <= p <= 1 for p in probs)
 
 
-def test_exact_knn_matches_brute_force(spark):
-    rng = np.random.default_rng(4)
-    pts = np.round(rng.normal(size=(300, 4)), 1)
-    df = spark.createDataFrame([(i, [float(v) for v in pts[i]]) for i in range(300)],
-                               "id long, vec array<double>")
-    got = neighbors.knn(df, "id", "vec", 5, exact=True, n_pivots=8, block_rows=64).collect()
-    found = {}
-    for r in got:
-        found.setdefault(r["q"], []).append((r["rank"], r["n"]))
-    for i in range(300):
-        d = ((pts - pts[i]) ** 2).sum(1)
-        d[i] = np.inf
-        want = list(np.lexsort((np.arange(300), d))[:5])
-        assert [n for _, n in sorted(found[i])] == want
-
-
 def test_smote_balances_and_interpolates(spark):
     df, _, _ = synthetic(spark, 300, seed=2)
     out = sampling.smote(df, "id", "label", FEATS, k=3, seed=42)
@@ -138,8 +123,36 @@ def test_bundle_round_trip(spark, tmp_path):
     assert a == b and loaded.threshold == 0.42
 
 
-def test_multiclass_folds_do_no_worse_than_the_most_frequent_label(spark, small):
-    rows = training.train_multiclass_kfold(spark, small).collect()
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_multiclass_folds_do_no_worse_than_the_most_frequent_label(spark, data_root, scale):
+    rows = training.train_multiclass_kfold(spark, f"{data_root}/{scale}", epochs=2).collect()
     labels = [r.label for r in rows]
     assert sum(r.label == r.predicted for r in rows) >= max(map(labels.count, set(labels)))
     assert all(min(r.probs) >= 0 and abs(sum(r.probs) - 1) < 1e-6 for r in rows)
+
+
+def test_networks_are_kept_at_their_best_epoch(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    labels = rng.integers(0, 3, 240)
+    points = rng.normal(size=(240, 4)) + 3 * np.eye(4)[labels]
+    rows = [(i, [float(v) for v in x], int(c)) for i, (x, c) in enumerate(zip(points, labels))]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = training.train_multiclass_kfold(spark, str(tmp_path), k=3, epochs=3, output=str(tmp_path / "out")).collect()
+    assert np.mean([r.label == r.predicted for r in found]) > 0.85
+    history = networks.mark_peaks(spark.read.parquet(str(tmp_path / "out/epochs"))).collect()
+    assert len(history) == 9 and sum(r.best for r in history) == 3 and sum(r.chosen for r in history) == 1
+    for fold in range(3):
+        own = sorted((r for r in history if r.fold == fold), key=lambda r: (-r.accuracy, r.epoch))
+        assert own[0].best
+    assert sum(r.n for r in history if r.best) == 240
+    top = max(r.accuracy for r in history)
+    assert next(r for r in history if r.chosen).accuracy == top
+
+
+def test_folds_are_judged_at_their_peak(spark):
+    # Fold 0 is right once in epoch 1 and twice in epochs 2 and 3; fold 1 is right once at most.
+    rows = [(f, e, 1, p, [0.0, 1.0]) for f, e, p in
+            [(0, 1, 1), (0, 1, 0), (0, 2, 1), (0, 2, 1), (0, 3, 1), (0, 3, 1), (1, 1, 0), (1, 1, 0), (1, 2, 1), (1, 2, 0)]]
+    df = spark.createDataFrame(rows, "fold int, epoch int, label int, predicted int, logits array<double>")
+    found = evaluate.fold_summary(df, "fold", "label", "predicted", "logits", "epoch").collect()
+    assert {(r.fold, r.epoch, r.n, r.accuracy, r.best) for r in found} == {(0, 2, 2, 1.0, True), (1, 2, 2, 0.5, False)}

@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.ranking import sorted_positions
+from riskloom.functions.ranking import running_totals, sorted_positions
 
 
 def test_positions_of_a_hot_partition_and_of_null_keys(spark):
@@ -21,3 +21,14 @@ def test_positions_of_a_hot_partition_and_of_null_keys(spark):
 
 def test_no_rows_have_no_positions(spark):
     assert sorted_positions(spark.range(0), [F.col("id")]).count() == 0
+
+
+def test_running_totals_equal_a_plain_window(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") % 10 < 8, "hot").when(F.col("id") % 10 == 8, "b").alias("owner"),
+                                    F.hash("id").alias("time"), (F.col("id") % 7).alias("n")).repartition(5)
+    for parts, descending in ((None, True), (["owner"], False)):
+        order = F.col("time").desc() if descending else F.col("time")
+        window = Window.partitionBy(*parts or []).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        found = running_totals(rows, "time", ["n"], descending, parts)
+        assert sorted(map(str, found.collect())) == sorted(map(str, rows.withColumn("cum_n", F.sum("n").over(window)).collect()))
+    assert running_totals(rows.limit(0), "time", ["n"]).collect() == []

@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pytest
 
 from riskloom.functions import png
 from riskloom.operators import assess, images, models
@@ -42,7 +43,8 @@ def _requests(spark):
                                        "received_at timestamp_ntz, body string")
 
 
-def test_stream_equals_batch_after_restart(spark, tmp_path):
+@pytest.mark.parametrize("remembered", ["7 days", "0 seconds"])
+def test_stream_equals_batch_after_restart(spark, tmp_path, remembered):
     bundle = _bundle(spark)
     users = spark.createDataFrame([("u1", "ann", "a@x.org", "user", dt.datetime(2024, 1, 1))],
                                   "id string, username string, email string, role string, "
@@ -52,12 +54,14 @@ def test_stream_equals_batch_after_restart(spark, tmp_path):
     parts = reqs.randomSplit([0.4, 0.3, 0.3], seed=1)
     parts[0].write.parquet(str(src / "a"))
     out = str(tmp_path / "out")
-    q = run_assessment_stream(spark, str(src) + "/*", users, bundle, out, max_files_per_trigger=1)
+    q = run_assessment_stream(spark, str(src) + "/*", users, bundle, out, max_files_per_trigger=1, remembered=remembered)
     q.awaitTermination()
     parts[1].write.parquet(str(src / "b"))
     parts[2].write.parquet(str(src / "c"))
+    # Every request so far is sent again; with nothing remembered, only the written results tell.
+    parts[0].write.parquet(str(src / "retries"))
     # Restart from the same checkpoint and consume the rest.
-    q = run_assessment_stream(spark, str(src) + "/*", users, bundle, out, max_files_per_trigger=1)
+    q = run_assessment_stream(spark, str(src) + "/*", users, bundle, out, max_files_per_trigger=1, remembered=remembered)
     q.awaitTermination()
     got = read_results(spark, out)
     batch = assess.results(assess.assess_requests(reqs.dropDuplicates(["request_id"]), users,

@@ -2,31 +2,50 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import json as J
 from riskloom.functions.columns import nan_to_null
 from riskloom.functions.partitioning import materialize
-from riskloom.operators import drift, evaluate, models, rules, sampling
+from riskloom.operators import drift, evaluate, models, rules, sampling, summaries
 from riskloom.operators.log import AGE_BANDS
 from riskloom.operators.models import FeatureScaler
 from riskloom.plans.patients import distinct_patients
 from riskloom.plans.training import SEED
 from riskloom.schemas import FEATURES
+from riskloom.session import scratch_path
 from riskloom.sources.tables import read_table
 
 DRIFT_FEATURES = ["age_years", "gender", "height", "weight", "ap_hi", "ap_lo", "cholesterol", "gluc", "smoke",
                   "alco", "active", "bmi"]
 
 
-def input_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Each month's scoring requests against the training extract, feature by feature."""
+def _monthly_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The inputs of each request, which counts once, with the first day of its month."""
     asked = read_table(spark, folder, "score_requests").select(
         "request_id", F.trunc(F.col("received_at").cast("date"), "month").alias("month"),
         J.parse_object(F.col("body")).alias("body"))
-    asked = asked.select("request_id", "month", *[J.number_field(F.col("body"), f).alias(f) for f in DRIFT_FEATURES]) \
+    return asked.select("request_id", "month", *[J.number_field(F.col("body"), f).alias(f) for f in DRIFT_FEATURES]) \
         .dropDuplicates(["request_id"])
+
+
+def running_input_profile(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Profile of all request inputs up to each month, merged from stored monthly summaries.
+
+    Only months that ``store`` (a fresh folder in the checkpoint location by default) has no
+    summary of are read from the requests.
+    """
+    kept = summaries.add_periods(_monthly_inputs(spark, folder), {f: F.col(f) for f in DRIFT_FEATURES}, "month",
+                                 store or scratch_path(spark, f"input-summaries-{uuid.uuid4().hex}"))
+    return summaries.running_profile(kept, "month").withColumnRenamed("rows", "requests")
+
+
+def input_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's scoring requests against the training extract, feature by feature."""
+    asked = _monthly_inputs(spark, folder)
     live = materialize(spark, drift.value_counts(asked, {f: F.col(f) for f in DRIFT_FEATURES}, ["month"]))
     learned = materialize(spark, drift.value_counts(distinct_patients(spark, folder), {
         f: nan_to_null(F.col(f)) for f in DRIFT_FEATURES}))

@@ -256,13 +256,23 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
                                           F.col("support").cast("long").alias("support"))
 
 
-def roc_one_vs_rest(df: DataFrame, label: str, probs: str, classes: list[int]) -> DataFrame:
-    """AUC of each class's probability against all other classes, and their macro mean."""
-    long = df.select(F.col(label).alias("y"), F.posexplode(probs).alias("cls", "p")) \
+def _against_the_rest(df: DataFrame, label: str, probs: str, classes: list[int]) -> DataFrame:
+    """One row per row and class: the class's probability ``p``, and whether the row is in it (``is_pos``)."""
+    return df.select(F.col(label).alias("y"), F.posexplode(probs).alias("cls", "p")) \
         .where(F.col("cls").isin(*classes)) \
         .select(F.col("cls").cast("int").alias("class"), "p",
                 (F.col("y") == F.col("cls")).cast("int").alias("is_pos"))
-    auc = roc_auc(long, "is_pos", "p", by=["class"])
+
+
+def class_roc_curves(df: DataFrame, label: str, probs: str, classes: list[int], decimals: int = 12) -> DataFrame:
+    """The points of each class's ROC curve against all other classes; scores are rounded to ``decimals``."""
+    long = _against_the_rest(df, label, probs, classes).withColumn("p", F.round("p", decimals))
+    return roc_curve(long, "is_pos", "p", by=["class"])
+
+
+def roc_one_vs_rest(df: DataFrame, label: str, probs: str, classes: list[int]) -> DataFrame:
+    """AUC of each class's probability against all other classes, and their macro mean."""
+    auc = roc_auc(_against_the_rest(df, label, probs, classes), "is_pos", "p", by=["class"])
     spark = df.sparkSession
     grid = spark.range(len(classes)).select(
         F.element_at(F.array(*[F.lit(int(c)) for c in classes]), (F.col("id") + 1).cast("int"))

@@ -38,13 +38,10 @@ def user_key_status(log: DataFrame, users: DataFrame, user_col: str = "user_id",
     return joined.withColumn("status", status).drop("_known")
 
 
-def split_by_user_key(log: DataFrame, users: DataFrame, ok_path: str, rejected_path: str,
-                      user_col: str = "user_id") -> None:
-    """Write rows with a known account and rejected rows to separate Parquet outputs."""
-    checked = user_key_status(log, users, user_col).cache()
-    checked.where(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(ok_path)
-    checked.where(F.col("status") != "ok").write.mode("overwrite").parquet(rejected_path)
-    checked.unpersist()
+def split_by_user_key(log: DataFrame, users: DataFrame, path: str, user_col: str = "user_id") -> DataFrame:
+    """Write the log under ``path`` with one folder for each ``status``, and read it back."""
+    user_key_status(log, users, user_col).write.mode("overwrite").partitionBy("status").parquet(path)
+    return log.sparkSession.read.parquet(path)
 
 
 def newest_first(df: DataFrame, time_col: str, key: str, partition_by: list[str] | None = None,

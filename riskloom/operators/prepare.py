@@ -274,6 +274,19 @@ def pick_features(df: DataFrame, include: list[str] | None = None,
     return df.select(*keep, *feats), missing
 
 
-def cast_features(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Cast features to double; text that is not a number becomes NULL, not an error."""
-    return df.withColumns({c: F.col(c).try_cast("double") for c in cols})
+# A decimal number written as text, with an exponent if it has one.
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def cast_features(df: DataFrame, cols: list[str], unreadable: str | None = None) -> DataFrame:
+    """Cast features to double; text that is not a number becomes NULL, not an error.
+
+    ``unreadable`` names a new column for the features whose text is neither empty nor a number.
+    """
+    text = {c: df.schema[c].dataType.simpleString() == "string" for c in cols}
+    casts = {c: F.when(F.col(c).rlike(NUMBER_TEXT), F.col(c)).try_cast("double") if text[c] else F.col(c).cast("double")
+             for c in cols}
+    if unreadable:
+        bad = [F.when((F.col(c) != "") & ~F.col(c).rlike(NUMBER_TEXT), F.lit(c)) for c in cols if text[c]]
+        casts[unreadable] = F.array_compact(F.array(*bad)).cast("array<string>")
+    return df.withColumns(casts)

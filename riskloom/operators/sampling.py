@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import fraction_parts
-from riskloom.functions.ranking import bucketed_row_number, hash_bucket, seeded_hash
+from riskloom.functions.ranking import bucketed_row_number, hash_bucket, seeded_hash, sorted_positions
 
 
 def _hash_rank(df: DataFrame, key: str, seed: int, partition_by: list[str] | None = None,
@@ -72,8 +72,21 @@ def split_stratified(df: DataFrame, key: str, label: str, test_size: float = 0.2
 
 
 def stratified_kfold(df: DataFrame, key: str, label: str, k: int = 5, seed: int = 42,
-                     out: str = "fold") -> DataFrame:
-    """Fold 0..k−1 per row: rank within class in seeded hash order, modulo k."""
+                     out: str = "fold", shuffle: bool = True) -> DataFrame:
+    """Fold 0..k−1 per row, with equal class shares in every fold.
+
+    Shuffled folds deal out each class in seeded hash order.  Otherwise a class is cut, in
+    the order of ``key``, into k consecutive blocks, the first ones a row longer if need be.
+    """
+    if not shuffle:
+        placed = sorted_positions(df, [F.col(key)], [label], "_rank")
+        sizes = placed.groupBy(F.col(label).alias("_class")).agg(F.max("_rank").alias("_size"))
+        short, longer = F.floor(F.col("_size") / k), F.col("_size") % k
+        behind = F.col("_rank") - 1 - longer * (short + 1)
+        fold = F.when(behind < 0, F.floor((F.col("_rank") - 1) / (short + 1))).otherwise(longer + F.floor(behind / short))
+        # One row per class: a bounded table.
+        return placed.join(F.broadcast(sizes), F.col(label).eqNullSafe(F.col("_class"))) \
+            .withColumn(out, fold.cast("int")).drop("_rank", "_class", "_size")
     ranked = _hash_rank(df, key, seed, partition_by=[label])
     return ranked.withColumn(out, ((F.col("_rank") - 1) % k).cast("int")).drop("_rank")
 

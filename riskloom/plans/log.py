@@ -38,12 +38,10 @@ def dedupe_assessment_log(spark: SparkSession, folder: str, output: str | None =
 def enforce_user_fk(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each assessment's account-reference status: ok, null_user or unknown_user.
 
-    Valid and rejected rows are also written to ``output``/ok and ``output``/rejected.
+    The rows are written once, to one folder under ``output`` for each status.
     """
-    users = read_table(spark, folder, "users")
-    target = output or _fresh(spark, "log-user-check")
-    log.split_by_user_key(_log(spark, folder), users, f"{target}/ok", f"{target}/rejected")
-    checked = log.user_key_status(_log(spark, folder), users)
+    checked = log.split_by_user_key(_log(spark, folder), read_table(spark, folder, "users"),
+                                    output or _fresh(spark, "log-user-check"))
     return checked.select("id", "user_id", "status")
 
 

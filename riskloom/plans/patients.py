@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import prepare, profile, rules
 from riskloom.schemas import BP_CATEGORY_CODES, IMPUTED_COLUMNS, NUMERIC_COLUMNS
+from riskloom.sources import files
 from riskloom.sources.tables import read_table
 
 
@@ -137,3 +138,25 @@ def patient_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, out-of-range, out-of-domain, inconsistent and repeated entries."""
     return profile.quality_report(load_patients(spark, folder), "id",
                                   categories={"bp_category": list(BP_CATEGORY_CODES)})
+
+
+# Features that an extract should bring, in the order in which they are returned.
+EXTRACT_FEATURES = ["age", "gender", "height", "weight", "ap_hi", "ap_lo", "cholesterol", "gluc", "smoke", "alco",
+                    "active", "age_years", "bmi", "pulse"]
+
+
+def import_extract(spark: SparkSession, path: str, output: str, features: list[str] | None = None) -> DataFrame:
+    """Read a patient extract from a CSV file into typed training columns.
+
+    Columns are found by name.  Features that the file lacks are left out and listed in
+    ``output``/absent; ``unreadable`` names those of a record that hold something else than a
+    number.  The records are written to ``output``/patients and read back.
+    """
+    raw = files.read_csv_text(spark, path)
+    picked, absent = prepare.pick_features(raw, features or EXTRACT_FEATURES, keep=("id", "cardio", "bp_category"))
+    found = [c for c in picked.columns if c not in ("id", "cardio", "bp_category")]
+    typed = prepare.cast_features(picked, found, "unreadable").select(
+        F.col("id").cast("bigint"), F.col("cardio").cast("int").alias("label"), *found, "bp_category", "unreadable")
+    typed.write.parquet(f"{output}/patients")
+    spark.createDataFrame([(c,) for c in absent], "feature string").write.json(f"{output}/absent")
+    return spark.read.parquet(f"{output}/patients")

@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 
 from riskloom.operators import evaluate
 
@@ -116,3 +117,18 @@ def test_compare_models_long_table(spark):
     assert {r["display_name"] for r in rows} == {"A Score", "B Score"}
     b_acc = [r["value"] for r in rows if r["model"] == "b_score" and r["metric"] == "accuracy"]
     assert b_acc == [0.0]
+
+
+def test_class_curves_enclose_the_class_areas(spark):
+    rng = np.random.default_rng(2)
+    rows = [(int(rng.integers(0, 4)), [float(p) for p in np.round(rng.dirichlet([1, 1, 1]), 1)]) for _ in range(80)]
+    df = spark.createDataFrame(rows, "label int, probs array<double>")
+    areas = {r["class"]: r for r in evaluate.roc_one_vs_rest(df, "label", "probs", [0, 1, 2]).collect()}
+    points = evaluate.class_roc_curves(df, "label", "probs", [0, 1, 2]).orderBy("class", "point").collect()
+    for c, area in areas.items():
+        own = [p for p in points if p["class"] == c]
+        assert [p.point for p in own] == list(range(len(own))) and own[0].threshold is None
+        assert [p.threshold for p in own[1:]] == sorted({r[1][c] for r in rows}, reverse=True)
+        assert (own[-1].fp, own[-1].tp) == (area.negatives, area.positives)
+        under = sum((b.fpr - a.fpr) * (a.tpr + b.tpr) / 2 for a, b in zip(own, own[1:]))
+        assert abs(under - area.auc) < 1e-9

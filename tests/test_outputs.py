@@ -27,12 +27,11 @@ def test_user_key_split_outputs(spark, tmp_path):
                                   "id string, user_id string, prediction_result string, "
                                   "patient_data string, created_at timestamp_ntz")
     users = spark.createDataFrame([("u1",)], "id string")
-    log_ops.split_by_user_key(logdf, users, str(tmp_path / "ok"), str(tmp_path / "bad"))
-    ok = spark.read.parquet(str(tmp_path / "ok"))
-    bad = spark.read.parquet(str(tmp_path / "bad"))
-    assert [r["id"] for r in ok.collect()] == ["a"]
-    assert sorted((r["id"], r["status"]) for r in bad.collect()) == [("b", "null_user"),
-                                                                     ("c", "unknown_user")]
+    checked = log_ops.split_by_user_key(logdf, users, str(tmp_path / "checked"))
+    assert sorted((r["id"], r["status"]) for r in checked.collect()) == [
+        ("a", "ok"), ("b", "null_user"), ("c", "unknown_user")]
+    ok = spark.read.parquet(str(tmp_path / "checked/status=ok"))
+    assert [r["id"] for r in ok.collect()] == ["a"] and ok.columns == logdf.columns
 
 
 def test_prepared_table_and_scaler_saved(spark, small, tmp_path):

@@ -59,3 +59,14 @@ def test_union_keeps_duplicates(spark):
     a = spark.createDataFrame([(1, "train"), (1, "train")], "id long, split string")
     b = spark.createDataFrame([(2, "test")], "id long, split string")
     assert sampling.union_splits(a, b).count() == 3
+
+
+def test_unshuffled_folds_are_blocks_in_key_order(spark):
+    # Eleven rows of one class, four of another and two without one, their keys mixed.
+    labels = [("a", "b", None)[(i % 4 == 3) + (i in (5, 9))] for i in range(16)]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(labels)], "id long, c string").repartition(4)
+    found = {r.id: r.fold for r in sampling.stratified_kfold(df, "id", "c", 3, shuffle=False).collect()}
+    for name in set(labels):
+        ids = [i for i, c in enumerate(labels) if c == name]
+        blocks = [len(range(f, len(ids), 3)) for f in range(3)]
+        assert [found[i] for i in ids] == [f for f in range(3) for _ in range(blocks[f])]

@@ -10,11 +10,11 @@ from __future__ import annotations
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
+                                       LogisticRegressionModel, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegressionModel
@@ -210,8 +210,9 @@ class ModelBundle:
     ``kind`` is 'pipeline' (an MLlib PipelineModel), 'boosted' (a
     second-order boosted ensemble) or 'ensemble' (a list of bundles with the
     same scaler, whose probabilities are averaged).  ``calibration`` optionally
-    maps the probability through a sigmoid {a, b} fitted on held-out scores,
-    and ``isotonic`` through a nondecreasing map.
+    maps the probability, or with ``"on": "margin"`` the model's ``decision``,
+    through a sigmoid {a, b} fitted on held-out scores, and ``isotonic`` maps the
+    probability through a nondecreasing curve.
     """
 
     model: object
@@ -228,8 +229,21 @@ class ModelBundle:
         return self.score_scaled(self.scaler.transform(df), out).withColumn(
             "prediction", F.when(p.isNotNull(), (p >= self.threshold).cast("int")))
 
+    def decision(self, scaled: DataFrame, out: str) -> DataFrame:
+        """Add the model's margin in log-odds if it has one, else its class-1 probability, before any calibration."""
+        stage = self.model.stages[-1] if self.kind == "pipeline" else None
+        if isinstance(stage, (LogisticRegressionModel, GBTClassificationModel)):
+            # Boosting in MLlib keeps half the log-odds.
+            factor = 2.0 if isinstance(stage, GBTClassificationModel) else 1.0
+            return self.model.transform(scaled).select(
+                *scaled.columns, (vector_to_array("rawPrediction")[1] * factor).alias(out))
+        return replace(self, calibration=None, isotonic=None).score_scaled(scaled, out)
+
     def score_scaled(self, scaled: DataFrame, out: str = "probability") -> DataFrame:
         """Add the class-1 probability to rows that the bundle's scaler has already transformed."""
+        if self.calibration and self.calibration.get("on") == "margin":
+            a, b = self.calibration["a"], self.calibration["b"]
+            return self.decision(scaled, out).withColumn(out, 1.0 / (1.0 + F.exp(-(F.lit(a) * F.col(out) + F.lit(b)))))
         if self.kind == "boosted":
             scored = self.model.transform(scaled, out)
         elif self.kind == "ensemble":

@@ -5,20 +5,22 @@ from __future__ import annotations
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.partitioning import materialize
-from riskloom.operators import models, sampling
-from riskloom.operators.calibrate import isotonic_calibrator
+from riskloom.operators import evaluate, models, sampling
+from riskloom.operators.calibrate import fit_platt, isotonic_calibrator
 from riskloom.operators.models import FeatureScaler, ModelBundle
 from riskloom.plans.patients import distinct_patients
 from riskloom.plans.selection import Family
 from riskloom.plans.training import SEED
 from riskloom.schemas import FEATURES
 from riskloom.session import scratch_path
+from riskloom.sources import files
 
 FOLDS = 10
 # One tuned candidate per family.
@@ -111,3 +113,50 @@ def release_models(spark: SparkSession, folder: str, output: str | None = None)
     train.unpersist()
     return score_release(spark, rows, load_release(spark, path)).select(
         "id", "model_name", "label", "split", "probability", "fold_probabilities", "calibrated")
+
+
+# Of the rows that aren't held out, one part in so many fits the calibration and not the models.
+CALIBRATION_PARTS = 4
+
+
+def calibrate_tuned_models(spark: SparkSession, folder: str, output: str | None = None,
+                           families: list[Family] | None = None) -> DataFrame:
+    """Give each family and their ensemble a sigmoid-calibrated variant, and score the hold-out with both.
+
+    The sigmoid is fitted on the margin where the model has one, on patients that the models
+    have not seen.  Both variants are saved under ``output``/plain and ``output``/calibrated (a
+    fresh folder in the checkpoint location by default), and their metrics, as those of separate
+    models, under ``output``/metrics.
+    """
+    path = output or scratch_path(spark, f"calibrated-{uuid.uuid4().hex}")
+    rows = materialize(spark, sampling.split_stratified(models.feature_frame(distinct_patients(spark, folder)),
+                                                        "id", "label", 0.2, SEED))
+    raw = rows.where("split = 'train'").drop("split")
+    scaler = FeatureScaler.fit(raw, FEATURES)
+    dealt = materialize(spark, sampling.stratified_kfold(scaler.transform(raw), "id", "label", CALIBRATION_PARTS, SEED),
+                        for_jvm=True)
+    seen, unseen = dealt.where("fold > 0"), dealt.where("fold = 0")
+    size = seen.count()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        plain = list(pool.map(lambda f: ModelBundle(f.fit(seen, f.grid[0], size), scaler, 0.5, f.kind, f.name),
+                              families or FAMILIES))
+    plain.append(ModelBundle(list(plain), scaler, 0.5, "ensemble", "ensemble"))
+
+    test = materialize(spark, scaler.transform(rows.where("split = 'test'")))
+    parts = []
+    for bundle in plain:
+        fit = fit_platt(bundle.decision(unseen, "score"), "score", "label")
+        a, b = fit["a"], fit["b"]
+        calibrated = replace(bundle, calibration={"a": a, "b": b, "on": "margin"})
+        bundle.save(spark, os.path.join(path, "plain", bundle.name))
+        calibrated.save(spark, os.path.join(path, "calibrated", bundle.name))
+        both = bundle.score_scaled(bundle.decision(calibrated.score_scaled(test, "calibrated"), "score"), "probability")
+        parts.append(both.select("id", F.lit(bundle.name).alias("model_name"), "label", "score", "probability",
+                                 F.lit(a).alias("a"), F.lit(b).alias("b"), "calibrated"))
+    scored = materialize(spark, reduce(DataFrame.unionByName, parts))
+    wide = scored.groupBy("id", "label").agg(*[
+        F.max(F.when(F.col("model_name") == bundle.name, F.col(column))).alias(bundle.name + suffix)
+        for bundle in plain for column, suffix in (("probability", ""), ("calibrated", "_calibrated"))])
+    metrics = evaluate.compare_models(wide, "label", wide.columns[2:])
+    files.write_metrics(metrics, os.path.join(path, "metrics"))
+    return scored

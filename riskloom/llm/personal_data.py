@@ -7,8 +7,9 @@ of known prefixes and endings, and its layout.  Expectation-maximisation over th
 combinations of votes estimates how reliable each labeler is and how likely each
 combination; a logistic classifier trained on these decides over the candidates.
 
-Texts are searched with SQL functions only.  Positions come from the lengths of
-what lies between the matches, in code points.
+Texts are searched with SQL functions only.  Positions are running sums over the
+lengths of the matches and of what lies between them, in code points.  Overlaps are
+found by running maxima, so the work grows with a text's matches, not with their pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.weak_labels import ABSTAIN, NO, YES, estimate_truth, fit_logistic
@@ -67,24 +68,6 @@ LABELERS = ("check", "context", "known", "layout")
 _NUMBER_UP_TO_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Array of ``begin``, ``end``, ``match`` and ``before`` (the text since the last match)."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"), found.alias("match"))
-
-    def add(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["before"])
-        end = begin + F.coalesce(F.length(pair["match"]), F.lit(0))
-        span = F.struct(begin.alias("begin"), end.alias("end"), pair["match"].alias("match"),
-                        F.right(pair["before"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.when(pair["match"].isNull(), done["spans"]).otherwise(
-            F.array_append(done["spans"], span)).alias("spans"))
-
-    none = F.from_json(F.lit("[]"), "array<struct<begin:int,end:int,match:string,before:string>>")
-    return F.when(text.rlike(pattern), F.aggregate(
-        pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]).otherwise(none)
-
-
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -110,37 +93,60 @@ def _vote(yes: Column, no: Column | None = None) -> Column:
     return F.when(yes, YES).otherwise(against)
 
 
-def _candidates(text: Column, kind: str, strict: bool) -> Column:
-    def judge(span: Column) -> Column:
-        match, before = span["match"], span["before"]
+def _candidates(text: Column, number: int, kind: str, pattern: str, strict: bool) -> Column:
+    """Matches in the order in which they stand: the gap before each one, its size, and the votes on it."""
+    def judge(pair: Column) -> Column:
+        match, gap = pair["match"], pair["gap"]
+        before = F.right(gap, F.lit(CONTEXT))
         passed = CHECKS[kind](match)
+        # Shorter numbers are no cards at all.
+        counts = F.length(_digits(match)).between(12, 19) if kind == "card" else F.lit(True)
         return F.struct(
-            span["begin"].alias("begin"), F.lit(KINDS.index(kind)).alias("kind"), span["end"].alias("end"),
-            (passed if strict else F.lit(False)).alias("base"),
+            F.lit(number).alias("search"), F.lit(KINDS.index(kind)).alias("kind"), F.length(gap).alias("gap"),
+            F.length(match).alias("size"), counts.alias("counts"), (passed if strict else F.lit(False)).alias("base"),
             (_vote(passed) if strict else F.lit(ABSTAIN)).alias("check"),
             _vote(before.rlike(SPEAKS_FOR[kind]), before.rlike(SPEAKS_AGAINST)).alias("context"),
             _vote(match.rlike(KNOWN[kind])).alias("known"), _vote(match.rlike(LAYOUT[kind])).alias("layout"))
 
-    found = _matches(text, STRICT[kind] if strict else LOOSE[kind])
-    if kind == "card":  # shorter numbers are no cards at all
-        found = F.filter(found, lambda span: F.length(_digits(span["match"])).between(12, 19))
-    return F.transform(found, judge)
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    # Behind the last match is a gap without one.
+    return F.when(text.rlike(pattern), F.transform(F.filter(pairs, lambda pair: pair["match"].isNotNull()), judge))
 
 
-def _overlap(a: Column, b: Column) -> Column:
-    return (a["begin"] < b["end"]) & (b["begin"] < a["end"])
+def _placed(found: DataFrame) -> DataFrame:
+    """One row per candidate with its ``begin`` and ``end``, which follow from the gaps and sizes up to there."""
+    so_far = Window.partitionBy("row", "search").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    single = found.select("row", F.posexplode("found").alias("place", "c")).select("row", "place", "c.*")
+    ended = single.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int"))
+    return ended.where("counts").withColumn("begin", F.col("end") - F.col("size")).drop("place", "search", "gap", "size", "counts")
 
 
-def _features(candidate: Column) -> list[Column]:
-    votes = [(candidate[name] == vote).cast("double") for name in LABELERS for vote in (YES, NO)]
-    return votes + [(candidate["kind"] == k).cast("double") for k in range(1, len(KINDS))]
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """Base spans, and those others that touch neither one of them nor an earlier other span."""
+    forwards, backwards = (Window.partitionBy("row").orderBy(c) for c in (F.col("begin"), F.col("begin").desc()))
+    base_end, base_begin = (F.when(F.col("base"), F.col(c)) for c in ("end", "begin"))
+    reached = F.max(base_end).over(forwards.rangeBetween(Window.unboundedPreceding, 0))
+    # Walked backwards, as a frame that reaches to the end is computed anew for every row.
+    following = F.min(base_begin).over(backwards.rangeBetween(Window.unboundedPreceding, -1))
+    free = spans.withColumns({"reached": reached, "following": following}).where(
+        F.col("base") | ((F.coalesce("reached", F.lit(0)) <= F.col("begin"))
+                         & (F.coalesce("following", F.col("end")) >= F.col("end"))))
+    order = (F.col("begin").cast("bigint") * len(KINDS) + F.col("kind")).alias("order")
+    earlier = Window.partitionBy("row").orderBy("order").rangeBetween(Window.unboundedPreceding, -1)
+    other_end = F.when(~F.col("base"), F.col("end"))
+    return free.withColumn("order", order).withColumn("taken", F.max(other_end).over(earlier)).where(
+        F.col("base") | (F.coalesce("taken", F.lit(0)) <= F.col("begin")))
+
+
+def _features() -> list[Column]:
+    votes = [(F.col(name) == vote).cast("double") for name in LABELERS for vote in (YES, NO)]
+    return votes + [(F.col("kind") == k).cast("double") for k in range(1, len(KINDS))]
 
 
 def _written(spans: Column) -> Column:
     """Spans as kind:begin:end, in the order of their begin and then their kind."""
     names = F.array(*map(F.lit, KINDS))
-    keys = F.array_sort(F.transform(spans, lambda s: F.struct(s["begin"], s["kind"], s["end"])))
-    return F.array_join(F.transform(keys, lambda s: F.concat_ws(
+    return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
         ":", F.get(names, s["kind"]), s["begin"].cast("string"), s["end"].cast("string"))), ",")
 
 
@@ -153,32 +159,27 @@ def find_personal_data(df: DataFrame, text: str = "text", key: str = "doc_id") -
     """
     checkpoint_dir(df.sparkSession)
     whole = F.coalesce(F.col("text"), F.lit(""))
-    judged = df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).select(
-        "key", F.concat(*[_candidates(whole, k, True) for k in KINDS],
-                        *[_candidates(whole, k, False) for k in LOOSE]).alias("found")).checkpoint()
-
-    votes = [F.col("c")[name].alias(name) for name in LABELERS]
-    cases = (judged.where(F.size("found") > 0).select(F.explode("found").alias("c"))
-             .groupBy(F.col("c")["kind"].alias("kind"), *votes)
-             .agg(F.count(F.lit(1)).alias("n"), F.array(*_features(F.first("c"))).alias("features"))
-             .orderBy("kind", *LABELERS).collect())
+    searches = [(k, STRICT[k], True) for k in KINDS] + [(k, LOOSE[k], False) for k in LOOSE]
+    found = F.flatten(F.array_compact(F.array(*[_candidates(whole, i, *search) for i, search in enumerate(searches)])))
+    rows = df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).select(
+        F.monotonically_increasing_id().alias("row"), "key", found.alias("found")).checkpoint()
+    judged = _placed(rows).checkpoint()
+
+    cases = (judged.groupBy("kind", *LABELERS).agg(F.count(F.lit(1)).alias("n"))
+             .select("*", F.array(*_features()).alias("features")).orderBy("kind", *LABELERS).collect())
     counts = [c["n"] for c in cases]
     truth = estimate_truth([[c[name] for name in LABELERS] for c in cases], counts)
     weights = fit_logistic([c["features"] for c in cases], truth, counts).tolist()
-
-    def accepted(candidate: Column) -> Column:
-        if not weights:
-            return F.lit(False)
-        terms = [w * f for w, f in zip(weights, _features(candidate))]
-        return reduce(Column.__add__, terms, F.lit(weights[-1])) > 0
-
-    base = F.filter("found", lambda c: c["base"])
-    others = F.array_sort(F.filter("found", lambda c: ~c["base"] & accepted(c)
-                                   & ~F.exists("base", lambda b: _overlap(b, c))))
-    first = F.filter("others", lambda c: ~F.exists("others", lambda o: (
-        F.struct(o["begin"], o["kind"]) < F.struct(c["begin"], c["kind"])) & _overlap(o, c)))
-    return (judged.withColumn("base", base).withColumn("others", others)
-            .select(F.col("key").alias(key), "base", F.concat("base", first).alias("spans")))
+    terms = [w * f for w, f in zip(weights, _features())]
+    accepted = reduce(Column.__add__, terms, F.lit(weights[-1])) > 0 if weights else F.lit(False)
+
+    span = F.struct("begin", "kind", "end")
+    spans = _without_overlaps(judged.where(F.col("base") | accepted)).groupBy("row").agg(
+        F.array_sort(F.collect_list(F.when(F.col("base"), span))).alias("base"),
+        F.array_sort(F.collect_list(span)).alias("spans"))
+    none = F.array().cast(spans.schema["spans"].dataType)
+    return rows.select("row", "key").join(spans, "row", "left").select(
+        F.col("key").alias(key), F.coalesce("base", none).alias("base"), F.coalesce("spans", none).alias("spans"))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -175,7 +175,7 @@ def train(described: DataFrame, labels: DataFrame, key: str = "doc_id", label: s
     of = [F.get("statistics", F.lit(i)) for i in range(len(STATISTICS))]
     found = labelled.agg(*[F.avg(x) for x in of], *[F.stddev_pop(x) for x in of], F.count(F.lit(1))).first()
     if not found[-1]:
-        return Model(np.zeros(len(of)), np.ones(len(of)), np.zeros(FOURIER_FEATURES + 1),
+        return Model(np.zeros(len(of)), np.ones(len(of)), np.append(np.zeros(FOURIER_FEATURES), 0.5),
                      (np.array([0.0]), np.array([0.5])))
     mean, spread = np.array(found[:len(of)], float), np.array(found[len(of):-1], float)
     model = Model(mean, np.where(spread > 1e-9, spread, 1.0))

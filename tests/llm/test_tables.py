@@ -186,3 +186,38 @@ def test_pipeline_runs_over_the_tables(spark, small):
     out = corpus_pipeline.run(spark, small).orderBy("doc_id").collect()
     assert len(out) > 50 and out[0].start == 0
     assert all(b.start == a.start + a.n_tokens for a, b in zip(out, out[1:]))
+
+
+def test_stages_keep_columns_whatever_their_names(spark, small, documents, tmp_path):
+    docs = documents(["good text of some words", "good text of some words", None]).selectExpr(
+        "*", "1 AS _hash", "2 AS _chosen_id", "3 AS row", "4 AS hash", "5 AS id", "6 AS chosen_id", "7 AS copy")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, small)
+        assert kept.columns == docs.columns
+        assert all(tuple(r)[-7:] == (1, 2, 3, 4, 5, 6, 7) for r in kept.collect())
+    # Without labels there is nothing to judge by, so everything stays.
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == 3
+
+
+def test_written_spans_and_counts(documents, odd_texts, tmp_path):
+    # Contact details made up for the test.
+    texts = ["mail a.b@c.org or x@y.de, tel +49 30 1234567, host 10.0.0.1 and 300.1.1.1", "4111 1111 1111 1111 4111 1111 1111 1112",
+             "é a@b.c"] + odd_texts
+    documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = personal_data.document_personal_data(documents(texts).sparkSession, str(tmp_path)).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        spans = sorted(plain_spans(texts[r.doc_id]))
+        kinds = [kind for _, kind, _ in spans]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [kinds.count(k) for k in range(4)]
+        written = ",".join(f"{personal_data.KINDS[kind]}:{begin}:{end}" for begin, kind, end in spans)
+        assert r.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+        assert set(written.split(",")) - {""} <= set(r.spans.split(","))
+
+
+def test_many_matches_in_one_text(documents):
+    # One text with thousands of made-up addresses.
+    text = "write to a.b@c.org or 10.2.3.4 " * 20_000
+    (row,) = personal_data.find_personal_data(documents([text])).collect()
+    assert len(row.base) == 40_000 and row.base[-1].end == len(text) - 1

@@ -6,26 +6,33 @@ table tells from the last few words at a position how far the next possible end
 of an occurrence is, so that most words are never looked at.  Where the shift is
 zero, the bucket of patterns with the same last words is compared word by word.
 
-The evaluation sets are a stated query set: they are compiled in blocks of
-bounded size, and all documents are searched for every block.
+The evaluation sets are a stated query set: tasks compile them in blocks of bounded
+size, and all documents are searched for one block after the other.
 """
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.text import Words, add_text_columns, lower_table, split_words, sums_by_text
+from riskloom.llm.text import Words, blocks, lower_table, split_words, sums_by_text
+from riskloom.session import scratch_path
 from riskloom.sources.tables import read_table
 
 WINDOW = 10
 # Patterns that are compiled and sent to the workers together (about 25 MB).
 BLOCK_PATTERNS = 250_000
+# Bytes of text for each pattern, at least.
+WORD_BYTES = 2
 # Last words of a pattern that the shift table looks at.
 SUFFIX_WORDS = 3
 SHIFT_BITS = 20
@@ -54,6 +61,14 @@ class Block:
     words: dict[str, int] = field(default_factory=dict)
     patterns: list[Patterns] = field(default_factory=list)
 
+    def packed(self) -> bytes:
+        return pickle.dumps((self.words, [vars(p) for p in self.patterns]))
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> Block:
+        words, patterns = pickle.loads(data)
+        return cls(words, [Patterns(**p) for p in patterns])
+
 
 def _keys(ids: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
     """One number for the ``width`` words up to each end."""
@@ -139,25 +154,62 @@ def _occurrences(ids: np.ndarray, starts: np.ndarray, patterns: Patterns) -> tup
     return first, which
 
 
-def search(words: Words, blocks: Iterable[Block]) -> tuple[np.ndarray, list[set[str]]]:
-    """For each text, the number of words inside occurrences, and the items that occur."""
+def search(words: Words, block: Block, covered: np.ndarray) -> list[set[str]]:
+    """The items that occur in each text; the words inside occurrences are marked in ``covered``."""
     borders = np.zeros(len(words.codes) + 1, np.int64)
     items: list[set[str]] = [set() for _ in range(len(words.starts) - 1)]
     spelled = words.vocabulary.to_pylist()
-    for block in blocks:
-        ids = np.fromiter((block.words.get(w, 0) for w in spelled), np.int32, len(spelled))[words.codes]
-        for patterns in block.patterns:
-            first, which = _occurrences(ids, words.starts, patterns)
-            np.add.at(borders, first, 1)
-            np.add.at(borders, first + patterns.length, -1)
-            text = np.searchsorted(words.starts, first, "right") - 1
-            for t, w in set(zip(text.tolist(), which.tolist())):
-                items[t].update(patterns.items[w])
-    return sums_by_text((np.cumsum(borders[:-1]) > 0).astype(np.int64), words.starts), items
-
-
-def find_passages(df: DataFrame, items: DataFrame, text: str = "text", keep: list[str] | None = None,
-                  item_id: str = "item_id", item_text: str = "text", window: int = WINDOW) -> DataFrame:
+    ids = np.fromiter((block.words.get(w, 0) for w in spelled), np.int32, len(spelled))[words.codes]
+    for patterns in block.patterns:
+        first, which = _occurrences(ids, words.starts, patterns)
+        np.add.at(borders, first, 1)
+        np.add.at(borders, first + patterns.length, -1)
+        text = np.searchsorted(words.starts, first, "right") - 1
+        for t, w in set(zip(text.tolist(), which.tolist())):
+            items[t].update(patterns.items[w])
+    covered |= np.cumsum(borders[:-1]) > 0
+    return items
+
+
+def _compiled(items: DataFrame, item_id: str, item_text: str, window: int, block_patterns: int) -> DataFrame:
+    """The items' blocks, compiled by Spark's tasks and written to the shared folder, one per row."""
+    rows = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"),
+                        F.coalesce(F.col(item_text).cast("string"), F.lit("")).alias("text"))
+
+    def compile_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(batch.column("item").to_pylist(), batch.column("text").to_pylist()))
+        for number, block in enumerate(compile_items(pairs, window, block_patterns)):
+            place = (TaskContext.get().partitionId() << 32) + number
+            yield pa.RecordBatch.from_arrays([pa.array([place]), pa.array([block.packed()], pa.binary())], ["place", "block"])
+
+    # No more patterns than words, so a task fills about one block.
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    path = scratch_path(items.sparkSession, f"passages-{uuid.uuid4().hex}")
+    rows.repartition(1 + size // (WORD_BYTES * block_patterns)).mapInArrow(compile_part, "place bigint, block binary").write.parquet(path)
+    return items.sparkSession.read.schema("place bigint, block binary").parquet(path)
+
+
+def _find_block(searched: DataFrame, sent: Broadcast) -> DataFrame:
+    """Add what occurs of one block to the words covered and the items found so far."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text"):
+            words = split_words(batch.column("text"), WORD_TABLE)
+            earlier = b"".join(c or b"" for c in batch.column("covered").to_pylist())
+            covered = np.frombuffer(earlier, bool).copy() if earlier else np.zeros(len(words.codes), bool)
+            items = search(words, sent.value, covered)
+            marks = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
+                None, pa.py_buffer(words.starts.astype(np.int32)), pa.py_buffer(covered.tobytes())])
+            found = [sorted(new.union(old)) for new, old in zip(items, batch.column("items").to_pylist())]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("row"), batch.column("text"), marks, pa.array(np.diff(words.starts)),
+                pa.array(sums_by_text(covered.astype(np.int64), words.starts)), pa.array(found, pa.list_(pa.string()))],
+                batch.schema.names)
+
+    return searched.mapInArrow(find, searched.schema)
+
+
+def find_passages(df: DataFrame, items: DataFrame, text: str = "text", keep: list[str] | None = None, item_id: str = "item_id",
+                  item_text: str = "text", window: int = WINDOW, block_patterns: int = BLOCK_PATTERNS) -> DataFrame:
     """Add ``n_words``, ``n_hit`` and ``items`` (sorted ids as strings) to every row of ``df``.
 
     ``keep`` names the columns of ``df`` to return (default: all).  Null and empty
@@ -165,17 +217,21 @@ def find_passages(df: DataFrame, items: DataFrame, text: str = "text", keep: lis
     item without an id goes by the empty string.  Repeated items count once.
     """
     context = df.sparkSession.sparkContext
-    rows = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")),
-                        F.coalesce(F.col(item_text).cast("string"), F.lit("")))
-    blocks = [context.broadcast(b) for b in compile_items(map(tuple, rows.toLocalIterator()), window)]
-
-    def find(texts: pa.Array) -> list[pa.Array]:
-        words = split_words(texts, WORD_TABLE)
-        hit, found = search(words, (b.value for b in blocks))
-        return [pa.array(np.diff(words.starts)), pa.array(hit),
-                pa.array([sorted(f) for f in found], pa.list_(pa.string()))]
-
-    return add_text_columns(df, text, keep or df.columns, "n_words bigint, n_hit bigint, items array<string>", find)
+    compiled = _compiled(items, item_id, item_text, window, block_patterns)
+    places = [r["place"] for r in compiled.select("place").orderBy("place").collect()]
+    kept = [c for c in keep or df.columns if c not in ("n_words", "n_hit", "items")]
+    found = df.select(F.struct(*[F.col(c) for c in kept]).alias("row"), F.col(text).cast("string").alias("text"),
+                      F.lit(None).cast("binary").alias("covered"), F.lit(0).cast("bigint").alias("n_words"),
+                      F.lit(0).cast("bigint").alias("n_hit"), F.array().cast("array<string>").alias("items"))
+    sent = None
+    for place in places or [None]:
+        if sent:  # one block at a time: what it found is kept before the next one comes
+            found = found.checkpoint()
+            sent.unpersist()
+        stored = compiled.where(F.col("place") == place).first()
+        sent = context.broadcast(Block.unpacked(stored["block"]) if stored else Block())
+        found = _find_block(found, sent)
+    return found.select(*[F.col("row")[c].alias(c) for c in kept], "n_words", "n_hit", "items")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

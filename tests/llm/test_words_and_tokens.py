@@ -143,7 +143,7 @@ def test_near_duplicates_of_odd_rows(documents, odd_texts):
     assert simhash.near_duplicates(documents([])).collect() == []
 
 
-def test_passages_equal_a_plain_search(spark, documents, odd_texts, monkeypatch):
+def test_passages_equal_a_plain_search(spark, documents, odd_texts):
     draw = random.Random(9)
     vocabulary = ["the", "of", "Tide", "moor", "x1", "é"]
     items = [(i, " ".join(draw.choice(vocabulary) for _ in range(n))) for i, n in enumerate([0, 1, 4, 10, 11, 25, 25])]
@@ -166,9 +166,8 @@ def test_passages_equal_a_plain_search(spark, documents, odd_texts, monkeypatch)
         return len(found), len(hit), sorted(names)
 
     table = spark.createDataFrame(items, "item_id long, text string")
-    for block in (decontaminate.BLOCK_PATTERNS, 7):
-        monkeypatch.setattr(decontaminate.compile_items, "__defaults__", (10, block))
-        rows = decontaminate.find_passages(documents(texts), table).orderBy("doc_id").collect()
+    for block in (decontaminate.BLOCK_PATTERNS, 30):
+        rows = decontaminate.find_passages(documents(texts), table, block_patterns=block).orderBy("doc_id").collect()
         assert [(r.n_words, r.n_hit, r["items"]) for r in rows] == [plain(t) for t in texts]
     assert rows[0].score == "own"
     assert decontaminate.find_passages(documents([]), table).collect() == []

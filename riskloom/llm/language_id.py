@@ -36,6 +36,7 @@ UNSEEN = 1e-5
 # The models are fitted on a sample of the labelled texts, drawn by a hash of their content:
 # so many whole texts for each language, and so many bytes for all languages together.
 SAMPLE_TEXTS = 1_000
+PRESELECTED = 4
 SAMPLE_BYTES = 32_000_000
 # With up to so many languages, the list of drawn texts goes to every worker.
 FEW_LANGUAGES = 1_000
@@ -150,9 +151,13 @@ def choose(texts: pa.Array, languages: list[Language]) -> list[pa.Array]:
 
 def _sample(labelled: DataFrame) -> DataFrame:
     """Distinct texts of each language, in the order of their hashes, up to the two limits."""
-    sized = labelled.groupBy("lang", "hash").agg(F.max(F.octet_length("text")).alias("size"))
-    languages = labelled.select("lang").distinct().count()
+    sized = labelled.groupBy("lang", "hash").agg(F.max(F.octet_length("text")).alias("size")).checkpoint()
+    counts = sized.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    languages = counts.count()
     budget = SAMPLE_BYTES // max(1, languages)
+    # A few times as many as are drawn, so that no task has to order all texts of a language.
+    chance = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
+    sized = sized.join(counts, "lang").where(chance * F.col("texts") <= PRESELECTED * SAMPLE_TEXTS)
     order = Window.partitionBy("lang").orderBy("hash")
     drawn = (sized.where(F.col("size") <= budget // TEXT_PART)
              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_TEXTS)

@@ -1,13 +1,11 @@
-"""Count tokens of whole texts with a compiled transducer.
-
-The tokenizer is compiled into a deterministic transducer over pieces of text.
-A piece is a run of spaces with the word behind it, or one line break; no token
-of the vocabulary reaches across such a border, which is checked when the model
-is loaded.  The transducer has two states, at the start of a text (where the
-tokenizer puts a space of its own) and inside it.  Each transition carries the
-number of tokens that it emits.  The counts of a text are its first piece's, in
-the start state, and those of the others, in the inner state; prefix sums over
-all pieces of a block compose them, whatever the length of a text.
+"""Count tokens of whole texts from the counts of their pieces.
+
+A piece is a run of spaces with the word behind it, or one line break; no token of
+the vocabulary reaches across such a border, which is checked when the model is
+loaded.  The tokenizer itself encodes each distinct piece, and a worker keeps the
+number of tokens.  It depends on whether the piece starts a text, where the
+tokenizer puts a space of its own, or stands inside one.  Sums over the pieces give
+the counts of texts of any length.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 import numpy as np
 
 from riskloom.operators.forest import fit_forest
+from riskloom.plans import training
 
 
 def table(spark):
@@ -23,3 +24,20 @@ def test_forest_does_not_depend_on_partitions(spark):
     ranked = one.importances()
     assert ranked[0][0] == "a" and ranked[-1][0] == "d"
     assert abs(sum(v for _, v in ranked) - 1) < 1e-9
+
+
+def test_both_ways_of_choosing_features_share_the_first_fit(spark, monkeypatch):
+    fitted = []
+
+    class Ranked:
+        def __init__(self, features):
+            self.features = features
+
+        def importances(self):
+            return [(f, 1 / len(self.features)) for f in self.features]
+
+    monkeypatch.setattr(training, "_prepared", lambda *_: spark.range(1))
+    monkeypatch.setattr(training, "fit_forest", lambda df, features, **_: fitted.append(len(features)) or Ranked(features))
+    rows = training.feature_selection(spark, "unused").collect()
+    assert fitted == [14, 13, 12, 11]
+    assert sum(r["kept"] for r in rows if r["method"] == "rfe") == 10

@@ -8,8 +8,11 @@ distinct class names (a table as small as the class list).
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,22 +92,34 @@ def duplicate_images(images: DataFrame, files: DataFrame) -> DataFrame:
     return hashed.select("path", "digest").join(groups, "digest").drop("digest")
 
 
-def resize_tensor(data: bytes, size: int) -> list[float]:
+# Tensors that a worker hands over at once; one of 3·128·128 floats takes 0.2 MB.
+TENSORS_HELD = 32
+
+
+def resize_tensor(data: bytes, size: int) -> np.ndarray:
     img, _ = png.decode(data)
     rgb = png.to_rgb(img)
     out = png.resize_bilinear(rgb, size, size) / 255.0
-    return np.transpose(out, (2, 0, 1)).astype(np.float32).ravel().tolist()
+    return np.transpose(out, (2, 0, 1)).astype(np.float32).ravel()
 
 
-def resize_images(images: DataFrame, files: DataFrame, size: int = 128) -> DataFrame:
-    """Channel-first RGB tensors (3·size·size floats in [0,1]) of catalogued images."""
+def _tensors(size: int):
+    """Few tensors at a time, however many images come together."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, TENSORS_HELD):
+                part = batch.slice(begin, TENSORS_HELD)
+                pixels = [resize_tensor(data.as_py(), size) for data in part.column("content")]
+                ends = np.arange(len(pixels) + 1, dtype=np.int32) * (3 * size * size)
+                yield pa.record_batch({"path": part.column("path"), "label": part.column("label"),
+                                       "pixels": pa.ListArray.from_arrays(ends, np.concatenate(pixels))})
+    return run
 
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def tensor(content: pd.Series) -> pd.Series:
-        return content.map(lambda b: resize_tensor(bytes(b), size))
 
+def resize_images(images: DataFrame, files: DataFrame, size: int = 128) -> DataFrame:
+    """Channel-first RGB tensors (3·size·size floats in [0,1]) of catalogued images."""
     joined = images.select("path", "label").join(files.select("path", "content"), "path")
-    return joined.select("path", "label", tensor("content").alias("pixels"))
+    return joined.mapInArrow(_tensors(size), "path string, label int, pixels array<float>")
 
 
 # ------------------------------------------------------------- inference

@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.functions import png
@@ -163,3 +164,12 @@ def test_network_inference_matches_naive_loops(spark):
     for i, r in enumerate(rows):
         assert np.allclose(r["probs"], naive(x[i]), atol=1e-5)
         assert r["predicted"] == int(np.argmax(naive(x[i])))
+
+
+def test_tensors_come_in_small_batches():
+    data = _png(np.full((4, 4, 3), 255), 0)
+    batch = pa.record_batch({"path": [str(i) for i in range(100)], "label": pa.array([0] * 100, pa.int32()), "content": [data] * 100})
+    parts = list(images._tensors(8)(iter([batch])))
+    assert max(part.num_rows for part in parts) <= images.TENSORS_HELD
+    assert [p for part in parts for p in part.column("path").to_pylist()] == [str(i) for i in range(100)]
+    assert parts[-1].column("pixels").to_pylist()[-1] == [1.0] * 192

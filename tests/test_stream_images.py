@@ -167,7 +167,7 @@ def test_network_inference_matches_naive_loops(spark):
 
 
 def test_tensors_come_in_small_batches():
-    data = _png(np.full((4, 4, 3), 255), 0)
+    data = _png(np.full((4, 4, 3), 255, np.uint8), 2)
     batch = pa.record_batch({"path": [str(i) for i in range(100)], "label": pa.array([0] * 100, pa.int32()), "content": [data] * 100})
     parts = list(images._tensors(8)(iter([batch])))
     assert max(part.num_rows for part in parts) <= images.TENSORS_HELD

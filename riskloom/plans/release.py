@@ -41,22 +41,22 @@ def fit_release(train: DataFrame, scaler: FeatureScaler) -> dict[str, ModelBundl
     ``family`` is fitted on all rows.  ``family/fold`` is fitted on the other folds, and the
     map from its score to the outcome on that fold.
     """
-    sizes = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
-
-    def fit(task):
-        family, fold = task
-        rows = train if fold is None else train.where(F.col("fold") != fold)
-        fitted = family.fit(rows, family.grid[0], sum(n for f, n in sizes.items() if f != fold))
-        bundle = ModelBundle(fitted, scaler, 0.5, family.kind, family.name)
-        if fold is None:
-            return family.name, bundle
+    folds = tuple(sorted(r["fold"] for r in train.select("fold").distinct().collect()))
+    release, calibrated = {}, []
+    for family in FAMILIES:
+        own = folds if family.name in CALIBRATED else ()
+        (whole, *fitted), = family.fit_folds(train, family.grid[:1], (None, *own), "fold")
+        release[family.name] = family.bundle(whole, scaler)
+        calibrated += [(fold, family.bundle(model, scaler)) for fold, model in zip(own, fitted)]
+
+    def calibrate(task):
+        fold, bundle = task
         held = bundle.score_scaled(train.where(F.col("fold") == fold), "score")
         bundle.isotonic = isotonic_calibrator(held, "score", "label")
-        return f"{family.name}/{fold}", bundle
+        return f"{bundle.name}/{fold}", bundle
 
-    tasks = [(f, None) for f in FAMILIES] + [(f, i) for f in FAMILIES if f.name in CALIBRATED for i in sorted(sizes)]
     with ThreadPoolExecutor(max_workers=6) as pool:
-        return dict(pool.map(fit, tasks))
+        return release | dict(pool.map(calibrate, calibrated))
 
 
 def save_release(spark: SparkSession, release: dict[str, ModelBundle], path: str) -> None:
@@ -138,7 +138,7 @@ def calibrate_tuned_models(spark: SparkSession, folder: str, output: str | None
     seen, unseen = dealt.where("fold > 0"), dealt.where("fold = 0")
     size = seen.count()
     with ThreadPoolExecutor(max_workers=4) as pool:
-        plain = list(pool.map(lambda f: ModelBundle(f.fit(seen, f.grid[0], size), scaler, 0.5, f.kind, f.name),
+        plain = list(pool.map(lambda f: f.bundle(f.fit(seen, f.grid[0], size), scaler),
                               families or FAMILIES))
     plain.append(ModelBundle(list(plain), scaler, 0.5, "ensemble", "ensemble"))
 

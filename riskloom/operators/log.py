@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import json as J
+from riskloom.functions.partitioning import one_per_key
 from riskloom.functions.ranking import sorted_positions
 from riskloom.operators import rules
 from riskloom.session import checkpoint_dir
@@ -20,7 +21,7 @@ from riskloom.session import checkpoint_dir
 
 def dedupe_log(log: DataFrame, key: str = "id") -> DataFrame:
     """One row per key; rows sharing a key are copies of one record."""
-    return log.dropDuplicates([key])
+    return one_per_key(log, key)
 
 
 def user_key_status(log: DataFrame, users: DataFrame, user_col: str = "user_id",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import json as J
@@ -10,12 +10,32 @@ from riskloom.functions.columns import nan_to_null
 from riskloom.operators.neighbors import nearest
 from riskloom.operators.requests import FORM_CHOICES, FORM_RANGES, allowed_value
 from riskloom.plans.patients import distinct_patients
-from riskloom.plans.requests import distinct_requests
 from riskloom.plans.sql_requests import BODIES, number
+from riskloom.sources.tables import read_table
 
 COMPARED = ["age_years", "gender", "height", "weight", "ap_hi", "ap_lo", "cholesterol", "gluc", "smoke", "alco", "active"]
 
 
+def _in_limits() -> Column:
+    """Whether all compared values are there and inside the form's limits."""
+    valid = F.lit(True)
+    for c in COMPARED:
+        valid &= F.coalesce(allowed_value(F.col(c), c), F.lit(False))
+    return valid
+
+
+def comparable_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The compared values of each valid request by ``key``.
+
+    Copies are dropped after the bodies are read.  The limits then test numbers, and don't read
+    the body again for each of them.
+    """
+    obj = J.parse_object("body")
+    return read_table(spark, folder, "score_requests").select(
+        F.col("request_id").alias("key"), *[J.number_field(obj, c).alias(c) for c in COMPARED]) \
+        .dropDuplicates(["key"]).where(_in_limits())
+
+
 def similar_patients(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` patients nearest to each valid request, and the share of them with the disease.
 
@@ -23,15 +43,9 @@ def similar_patients(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     entry errors don't distort distances.  Every feature is divided by its deviation over those
     patients; one that is the same for all of them is left out.
     """
-    obj = J.parse_object("body")
-    asked = distinct_requests(spark, folder).select(
-        F.col("request_id").alias("key"), *[J.number_field(obj, c).alias(c) for c in COMPARED])
+    asked = comparable_requests(spark, folder)
     known = distinct_patients(spark, folder).select(
-        F.col("id").alias("key"), "cardio", *[nan_to_null(F.col(c).cast("double")).alias(c) for c in COMPARED])
-    valid = F.lit(True)
-    for c in COMPARED:
-        valid &= F.coalesce(allowed_value(F.col(c), c), F.lit(False))
-    asked, known = asked.where(valid), known.where(valid)
+        F.col("id").alias("key"), "cardio", *[nan_to_null(F.col(c).cast("double")).alias(c) for c in COMPARED]).where(_in_limits())
     spread = known.agg(*[F.stddev_samp(c).alias(c) for c in COMPARED]).first()
     vector = F.array(*[F.col(c) / spread[c] for c in COMPARED if spread[c]] or [F.lit(0.0)]).alias("vec")
     found = nearest(asked.select("key", vector), known.select("key", vector), k)
